@@ -1,4 +1,5 @@
 -- Validated order facts of recharge_messages, restated in DuckDB SQL.
+-- Jobs over landed log lines replace the marked source by log_source.sql.
 -- Defines the views msg (distinct messages, decoded and classified),
 -- dim (province lookup, last line wins) and facts (valid notices).
 WITH msg AS (
@@ -31,8 +32,8 @@ WITH msg AS (
       SELECT *, coalesce(CASE WHEN json_valid(t) THEN json_type(t) END = 'OBJECT', false) AS parsed
       FROM (
         SELECT *, try(decode(value)) AS t
-        FROM (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", timezone('UTC', msg_ts) AS msg_ts, value
-              FROM recharge_messages)
+        FROM /*source*/(SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", timezone('UTC', msg_ts) AS msg_ts, value
+              FROM recharge_messages)/*end source*/
       ))
     )
   )
