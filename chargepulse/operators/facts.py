@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargepulse.functions.measures import recognised_fee, success_flag
 from chargepulse.functions.timefmt import compact_timestamp, latency_ms, time_key
-from chargepulse.operators.joins import bounded_broadcast
+from chargepulse.operators.joins import lookup
 from chargepulse.operators.validate import LINE_KEY, MESSAGE_KEY, VALID, classify, classify_messages
 from chargepulse.schemas import UNKNOWN_PROVINCE
 
@@ -54,13 +54,11 @@ def attach_province(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Add ``province`` (looked-up name, else UNKNOWN) and ``province_matched``.
 
     A many-to-one left join on the exact code: the lookup has one row per code,
-    so the number of orders never changes.  The lookup is broadcast when its
-    size is within the checked bound.
+    so the number of orders never changes.  The planner broadcasts the lookup
+    after checking its size (see :func:`lookup`).
     """
-    lookup = dim.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
-    joined = facts.join(
-        bounded_broadcast(lookup), facts["province_code"] == F.col("_code"), "left"
-    )
+    names = lookup(dim.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
+    joined = facts.join(names, facts["province_code"] == F.col("_code"), "left")
     matched = F.col("_code").isNotNull()
     return joined.select(
         *[c for c in facts.columns],

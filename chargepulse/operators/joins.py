@@ -1,19 +1,28 @@
-"""Join helpers that keep broadcasts bounded."""
+"""Join and layout helpers: bounded lookups and parallel scans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A small lookup side of a join, left to the planner's size check.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+    Spark broadcasts a join side only when its estimated size (from the
+    scanned files) is below ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution re-plans with the sizes measured at run time.  A
+    lookup that outgrows the threshold is joined by a shuffle instead, so no
+    unchecked broadcast is forced here.
+    """
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer partitions than cores.
 
-    The size is checked by counting at most ``max_rows + 1`` rows, so a lookup
-    that outgrows the limit falls back to a shuffle join chosen by the planner.
+    A small input stored as one parquet row group is read by a single task;
+    spreading it lets the CPU-heavy decoding use every core.  Large inputs
+    already have many splits and are left as they are (no shuffle).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

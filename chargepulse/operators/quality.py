@@ -110,7 +110,7 @@ def control_totals(messages: DataFrame, dim_codes: DataFrame) -> DataFrame:
     """
     from chargepulse.functions.measures import recognised_fee, success_flag
     from chargepulse.functions.timefmt import compact_timestamp, latency_ms
-    from chargepulse.operators.joins import bounded_broadcast
+    from chargepulse.operators.joins import lookup
 
     c = classify_messages(messages)
     valid = F.col("status") == F.lit(VALID)
@@ -130,7 +130,7 @@ def control_totals(messages: DataFrame, dim_codes: DataFrame) -> DataFrame:
         F.when(valid, F.col("province_code")).alias("province_code"),
     )
     per_msg = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("copies"))
-    codes = bounded_broadcast(dim_codes.select(F.col("code").alias("_code")))
+    codes = lookup(dim_codes.select(F.col("code").alias("_code")))
     with_known = per_msg.join(codes, F.col("province_code") == F.col("_code"), "left")
     return with_known.agg(
         F.sum("copies").cast("bigint").alias("rows"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargepulse.operators.joins import bounded_broadcast
+from chargepulse.operators.joins import lookup
 from chargepulse.schemas import MONEY
 
 SLA_TARGET_MS = 5000
@@ -308,7 +308,7 @@ def unmatched_province_codes(facts: DataFrame, dim: DataFrame) -> DataFrame:
     unmatched = facts.filter(~F.col("province_matched")).groupBy("province_code").agg(
         F.count(F.lit(1)).alias("orders")
     )
-    codes = bounded_broadcast(dim.select(F.col("code").alias("_code")))
+    codes = lookup(dim.select(F.col("code").alias("_code")))
     joined = unmatched.join(codes, F.trim(F.col("province_code")) == F.col("_code"), "left")
     return joined.groupBy("province_code", "orders").agg(
         F.coalesce(F.max(F.col("_code").isNotNull()), F.lit(False)).alias("trimmed_match")
