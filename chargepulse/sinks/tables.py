@@ -32,9 +32,10 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 class KeyedTable:
     """A table keyed by ``keys`` into which batches of increments are merged.
 
-    Each merge writes a new version folder and appends the merged batch ids to
-    a log; batches already in the log are skipped, so merging a batch a second
-    time changes nothing.  Readers always see a complete version.
+    Each merge writes a complete new version folder, then appends the merged
+    batch ids with that version number to a log.  Readers take the largest
+    logged version, so a merge that stops half-way is never seen; batches
+    already in the log are skipped, so merging a batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], sums: list[str], batch_col: str = "batch_id"):
@@ -43,49 +44,42 @@ class KeyedTable:
         self.keys = keys
         self.sums = sums
         self.batch_col = batch_col
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path + "/versions")
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/versions/v={versions[-1]}")
+        self.log_path = f"{self.path}/merged_batches"
 
     def merged_batches(self) -> DataFrame | None:
-        log = f"{self.path}/merged_batches"
+        """The merge log (``batch_col``, ``version``), or None before the first merge."""
         try:
-            return self.spark.read.parquet(log)
+            return self.spark.read.parquet(self.log_path)
         except Exception:
             return None
 
-    def merge(self, increments: DataFrame) -> int:
-        """Merge increments (``batch_col``, keys, sums); returns the new version number.
+    def version(self) -> int | None:
+        log = self.merged_batches()
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
+    def current(self) -> DataFrame | None:
+        v = self.version()
+        return None if v is None else self.spark.read.parquet(f"{self.path}/versions/v={v}")
+
+    def merge(self, increments: DataFrame) -> int | None:
+        """Merge increments (``batch_col``, keys, sums); returns the version now current.
 
-        Batches are applied in batch order: sums add up, and ``last_<batch_col>``
+        Batches are applied together in one step, which equals applying them
+        one by one in batch order: sums add up and ``last_<batch_col>``
         records the latest batch that touched a key.
         """
-        seen = self.merged_batches()
-        if seen is not None:
-            increments = increments.join(seen, self.batch_col, "left_anti")
+        log = self.merged_batches()
+        if log is not None:
+            increments = increments.join(log.select(self.batch_col), self.batch_col, "left_anti")
+        if increments.isEmpty():
+            return self.version()
+        last = f"last_{self.batch_col}"
         new = increments.groupBy(*self.keys).agg(
-            *[F.sum(c).alias(c) for c in self.sums], F.max(self.batch_col).alias(f"last_{self.batch_col}")
+            *[F.sum(c).alias(c) for c in self.sums], F.max(self.batch_col).alias(last)
         )
         cur = self.current()
         if cur is not None:
-            merged = cur.alias("o").join(new.alias("n"), self.keys, "full_outer").select(
+            new = cur.alias("o").join(new.alias("n"), self.keys, "full_outer").select(
                 *self.keys,
                 *[
                     (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0)))
@@ -93,16 +87,13 @@ class KeyedTable:
                     .alias(c)
                     for c in self.sums
                 ],
-                F.greatest(F.col(f"o.last_{self.batch_col}"), F.col(f"n.last_{self.batch_col}")).alias(
-                    f"last_{self.batch_col}"
-                ),
+                F.greatest(F.col(f"o.{last}"), F.col(f"n.{last}")).alias(last),
             )
-        else:
-            merged = new
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 0
-        merged.write.mode("overwrite").parquet(f"{self.path}/versions/v={version}")
-        increments.select(self.batch_col).distinct().write.mode("append").parquet(f"{self.path}/merged_batches")
+        prev = self.version()
+        version = 0 if prev is None else prev + 1
+        new.write.mode("overwrite").parquet(f"{self.path}/versions/v={version}")
+        merged_ids = increments.select(self.batch_col).distinct().withColumn("version", F.lit(version))
+        merged_ids.write.mode("append").parquet(self.log_path)
         return version
 
 

@@ -1,10 +1,16 @@
 """The physical plans the KPI jobs are meant to have."""
 
+import contextlib
+import io
+
 from chargepulse.plans import queries
 
 
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def plan(df, mode: str = "formatted") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
 
 
 def test_flagship_plan_broadcasts_the_lookup_and_takes_top_k(spark, small_dir):
@@ -15,8 +21,9 @@ def test_flagship_plan_broadcasts_the_lookup_and_takes_top_k(spark, small_dir):
 
 
 def test_json_is_parsed_once_per_message(spark, small_dir):
-    p = queries.hourly_revenue(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert p.count("from_json") == 1
+    p = plan(queries.hourly_revenue(spark, small_dir), "extended")
+    optimized = p.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("from_json") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
