@@ -103,6 +103,25 @@ def failure_code_breakdown(facts: DataFrame) -> DataFrame:
     )
 
 
+def channel_failure_breakdown(facts: DataFrame) -> DataFrame:
+    """Failed orders per channel (``none`` when absent) and result code, with their share of the channel."""
+    by_channel = facts.withColumn("channel", F.coalesce("channel_code", F.lit("none")))
+    per_code = by_channel.groupBy("channel", "result_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("is_success").alias("ok")
+    )
+    channel_orders = F.sum("n").over(Window.partitionBy("channel"))
+    return (
+        per_code.withColumn("channel_orders", channel_orders)
+        .filter(F.col("ok") == 0)
+        .select(
+            "channel",
+            "result_code",
+            F.col("n").alias("failures"),
+            (F.col("n") / F.col("channel_orders")).cast("double").alias("share"),
+        )
+    )
+
+
 def fee_amount_mix(facts: DataFrame) -> DataFrame:
     """Successful orders per distinct fee, the amount they bring and their revenue share.
 

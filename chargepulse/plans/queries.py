@@ -76,6 +76,11 @@ def overview_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.overview(facts(spark, data_dir, ["day_key", "fee", "is_success", "latency_ms"]), "day")
 
 
+def overview_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI 1.1 at minute grain (``yyyyMMddHHmm`` of the request time)."""
+    return kpis.overview(facts(spark, data_dir, ["minute_key", "fee", "is_success", "latency_ms"]), "minute")
+
+
 def orders_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.orders_per_period(facts(spark, data_dir, ["hour_key"]), "hour")
 
@@ -137,6 +142,11 @@ def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_code_breakdown(facts(spark, data_dir, ["province", "result_code", "is_success"]))
 
 
+def channel_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed orders per sending channel and exact result code, with their share of the channel's orders."""
+    return reports.channel_failure_breakdown(facts(spark, data_dir, ["channel_code", "result_code", "is_success"]))
+
+
 def fee_amount_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fee_amount_mix(facts(spark, data_dir, ["fee", "is_success"]))
 

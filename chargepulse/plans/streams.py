@@ -62,11 +62,24 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.account_sessions(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "account-sessions"))
 
 
-def run_kpi_stream(spark: SparkSession, messages: DataFrame, data_dir: str, root: str, trigger: dict | None = None):
-    """Start the main job on ``messages`` with the province list of ``data_dir``."""
+def run_kpi_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    data_dir: str,
+    root: str,
+    trigger: dict | None = None,
+    dedupe_copies: bool = True,
+):
+    """Start the main job on ``messages`` with the province list of ``data_dir``.
+
+    ``dedupe_copies`` drops repeated (topic, partition, offset) rows of a
+    replayed capture, keeping the keys in streaming state; a Kafka source
+    never repeats an offset, so pass False there.
+    """
     use_utc(spark)
     job = KpiStreamJob(spark, root, static_dim(spark, data_dir))
-    return job, job.run(messages.dropDuplicates(MESSAGE_KEY), trigger)
+    source = messages.dropDuplicates(MESSAGE_KEY) if dedupe_copies else messages
+    return job, job.run(source, trigger)
 
 
 def finish_kpi_stores(spark: SparkSession, job: KpiStreamJob, data_dir: str) -> DataFrame:
