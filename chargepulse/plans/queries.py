@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargepulse.operators import approx, kpis, models, offsets, quality, reports, totals
-from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS, legacy_label, line_facts
+from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS, line_facts
 from chargepulse.operators.validate import MESSAGE_KEY, classify_messages, quarantine_messages
 from chargepulse.plans import batches
 from chargepulse.plans.inputs import facts, messages, province_dim
@@ -331,8 +331,6 @@ def merge_hourly_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accumulate_overview_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the capture's per-request-key totals to the stored ones; store absolute totals."""
-    from chargepulse.sinks.tables import ParquetKeyValueStore
-
     kv = read_table(spark, data_dir, "kv_totals")
     inc = kpis.overview(facts(spark, data_dir, ["request_key", "fee", "is_success", "latency_ms"]), "request")
     new = totals.add_hash_totals(totals.stored_hash_totals(kv), inc)

@@ -86,8 +86,9 @@ def watermarked_hourly(spark: SparkSession, facts: DataFrame, root: str, latenes
     """Hourly orders over request time with a lateness limit; closed hours are emitted once.
 
     Hours whose end falls behind the watermark (latest request time minus
-    ``lateness``) are written once and their state is dropped; later notices
-    for a closed hour are not counted.
+    ``lateness``) are written once and their state is dropped; notices for an
+    hour already closed are not counted.  Hours still open when the input
+    ends stay in state until later input moves the watermark past them.
     """
     agg = (
         facts.withWatermark("request_ts", lateness)
