@@ -146,3 +146,31 @@ def test_sessions_split_exactly_at_ten_minutes(spark):
 
     s = df.groupBy("account_no", F.session_window("request_ts", SESSION_GAP)).agg(F.count("*").alias("n"))
     assert sorted((r[0], r[2]) for r in s.collect()) == [("a", 1), ("a", 1), ("b", 2)]
+
+
+def test_batch_rows_sum_to_whole_table_kpis(spark, mid_dir):
+    per_batch = queries.append_failure_rows(spark, mid_dir).groupBy("province", "hour_key").agg(F.sum("failures").alias("f"))
+    whole = queries.province_hour_failures(spark, mid_dir)
+    assert sorted(map(tuple, per_batch.collect())) == sorted(map(tuple, whole.collect()))
+    rev = queries.append_hourly_revenue_rows(spark, mid_dir).groupBy("hour_key").agg(F.sum("orders"), F.sum("amount"))
+    assert sorted(map(tuple, rev.collect())) == sorted(map(tuple, queries.hourly_revenue(spark, mid_dir).collect()))
+    top = queries.append_top_province_rows(spark, mid_dir)
+    assert top.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 10
+
+
+def test_overview_grains_agree(spark, mid_dir):
+    def totals(df):
+        return df.agg(F.sum("orders"), F.sum("amount"), F.sum("successes"), F.sum("total_latency_ms")).first()
+
+    key = totals(queries.overview_by_request_key(spark, mid_dir))
+    assert totals(queries.overview_by_hour(spark, mid_dir)) == key
+    assert totals(queries.overview_by_day(spark, mid_dir)) == key
+    assert queries.orders_per_minute(spark, mid_dir).agg(F.sum("orders")).first()[0] == key[0]
+
+
+def test_joining_the_lookup_keeps_the_order_count(spark, mid_dir):
+    plain = inputs.facts(spark, mid_dir, ["is_success"]).count()
+    joined = inputs.facts(spark, mid_dir, ["province"]).count()
+    unknown = queries.unmatched_province_codes(spark, mid_dir).agg(F.sum("orders")).first()[0]
+    totals = {r["province"]: r["orders"] for r in queries.province_totals(spark, mid_dir).collect()}
+    assert plain == joined == sum(totals.values()) and totals.get("UNKNOWN", 0) == unknown

@@ -94,3 +94,12 @@ def test_kpi_job_rerun_of_a_batch_replaces_its_rows(spark):
     assert job.read("quarantine").count() == 1
     assert [tuple(r) for r in job.progress("g").select("partition", "until_offset").collect()] == [(0, 2)]
     assert job.read("top_provinces").filter(F.col("batch_id") == 0).count() == 1
+
+
+def test_kpi_job_handles_a_batch_with_no_orders(spark):
+    dim = load_province_dim(golden.province_lines(spark))
+    job = KpiStreamJob(spark, fresh_dir(spark, "t-empty"), dim)
+    batch = spark.createDataFrame([("t", 3, 7, T0, b'{"serviceName":"otherService"}')], MESSAGE_SCHEMA)
+    job.process_batch(batch, 4)
+    assert job.read("hourly_revenue").count() == 0
+    assert [tuple(r) for r in job.progress("g").select("partition", "until_offset").collect()] == [(3, 8)]
