@@ -32,3 +32,15 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
     p = plan(offset_progress(messages(spark, small_dir)))
     assert "value:binary" not in p and "msg_ts" not in p
+
+
+def test_per_batch_top_k_is_limited_inside_the_window(spark, small_dir):
+    from chargepulse.plans import batches, inputs
+
+    rows = batches.top_province_rows(inputs.facts(spark, small_dir, batches.BATCH_FACT_COLUMNS))
+    assert "WindowGroupLimit" in plan(rows)
+
+
+def test_offset_gaps_never_window_a_whole_partition(spark, small_dir):
+    p = plan(queries.offset_gaps(spark, small_dir))
+    assert "blk" in p
