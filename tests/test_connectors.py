@@ -53,3 +53,14 @@ def test_key_value_writer_sets_absolute_values(spark):
                 k, fld, v = json.loads(line)
                 seen[(k, fld)] = v
     assert seen == {("202603010000000001", "count"): "2", ("2026030100", None): "7"}
+
+
+def test_redis_client_needs_the_package():
+    import pytest
+
+    from chargepulse.sinks import kv
+
+    if kv.redis is not None:
+        pytest.skip("redis package present; no server to test against")
+    with pytest.raises(RuntimeError):
+        kv.redis_totals_factory("localhost")()
