@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +60,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A stateful stream fixes its number of state partitions at its first
+    start (it is kept in the checkpoint).  By default it is twice the
+    cluster's cores; the session's own setting is restored on exit.
+    """
+    n = n or 2 * spark.sparkContext.defaultParallelism
+    old = spark.conf.get(SHUFFLE_CONF)
+    spark.conf.set(SHUFFLE_CONF, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(SHUFFLE_CONF, old)
