@@ -259,7 +259,9 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str = "kpi-main") -> DataFrame:
-    return offsets.resume_from_commits(read_table(spark, data_dir, "offset_commits"), messages(spark, data_dir), group)
+    use_utc(spark)
+    msgs = read_table(spark, data_dir, "recharge_messages")
+    return offsets.resume_from_commits(read_table(spark, data_dir, "offset_commits"), msgs, group)
 
 
 # ---------------------------------------------------------------- landed logs

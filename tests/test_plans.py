@@ -44,3 +44,9 @@ def test_per_batch_top_k_is_limited_inside_the_window(spark, small_dir):
 def test_offset_gaps_never_window_a_whole_partition(spark, small_dir):
     p = plan(queries.offset_gaps(spark, small_dir))
     assert "blk" in p
+
+
+def test_resume_pushes_start_offsets_into_the_scan(spark, small_dir):
+    p = plan(queries.resume_from_committed_offsets(spark, small_dir))
+    pushed = [line for line in p.splitlines() if "PushedFilters" in line and "offset" in line]
+    assert pushed and "GreaterThanOrEqual(offset" in pushed[0]
