@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargepulse.operators import approx, kpis, models, offsets, quality, reports, totals
-from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS, line_facts
+from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS
+from chargepulse.operators.joins import spread
 from chargepulse.operators.validate import MESSAGE_KEY, classify_messages, quarantine_messages
 from chargepulse.plans import batches
 from chargepulse.plans.inputs import facts, messages, province_dim
@@ -268,21 +269,29 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group: str
 
 
 def landed_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly revenue KPI over landed log lines; invalid lines go to a quarantine table."""
-    from chargepulse.operators.validate import LINE_KEY, classify, quarantine
+    """Hourly revenue KPI over landed log lines; invalid lines go to a quarantine table.
+
+    The lines are decoded once and kept in memory for both outputs.
+    """
+    from chargepulse.operators.facts import attach_province, project_facts
+    from chargepulse.operators.validate import LINE_KEY, VALID, classify, quarantine
 
     use_utc(spark)
-    lines = prepare_log_lines(read_table(spark, data_dir, "log_files"))
+    lines = prepare_log_lines(spread(read_table(spark, data_dir, "log_files"), LINE_KEY))
     root = fresh_dir(spark, "landed-logs")
-    classified = classify(lines, F.col("text"), LINE_KEY)
-    quarantine(classified, LINE_KEY, []).write.mode("overwrite").parquet(f"{root}/quarantine")
-    f = line_facts(lines, province_dim(spark, data_dir))
-    out = f.groupBy("hour_key").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("fee"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
-        F.sum("is_success").cast("bigint").alias("successes"),
-    ).withColumn("failures", F.col("orders") - F.col("successes"))
-    out.write.mode("overwrite").parquet(f"{root}/hourly_revenue")
+    classified = classify(lines, F.col("text"), LINE_KEY).persist()
+    try:
+        quarantine(classified, LINE_KEY, []).write.mode("overwrite").parquet(f"{root}/quarantine")
+        valid = classified.filter(F.col("status") == F.lit(VALID))
+        f = attach_province(project_facts(valid, LINE_KEY), province_dim(spark, data_dir))
+        out = f.groupBy("hour_key").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("fee"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
+            F.sum("is_success").cast("bigint").alias("successes"),
+        ).withColumn("failures", F.col("orders") - F.col("successes"))
+        out.write.mode("overwrite").parquet(f"{root}/hourly_revenue")
+    finally:
+        classified.unpersist()
     return spark.read.parquet(f"{root}/hourly_revenue")
 
 
