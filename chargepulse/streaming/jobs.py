@@ -8,6 +8,8 @@ Restarting a job on the same folder continues after the last finished batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,17 +166,37 @@ def account_sessions(spark: SparkSession, facts: DataFrame, root: str, lateness:
     )
     rows = agg.select("account_no", "session_start", "session_end", "attempts", "failures", "succeeded")
     out = f"{root}/out"
-    if lateness:
-        run_available(rows.writeStream.outputMode("append").format("parquet").option("path", out), f"{root}/checkpoint")
-        return spark.read.schema(rows.schema).parquet(out)
+    with local_session_merge(spark):
+        if lateness:
+            writer = rows.writeStream.outputMode("append").format("parquet").option("path", out)
+            run_available(writer, f"{root}/checkpoint")
+            return spark.read.schema(rows.schema).parquet(out)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, out)
+        def replace(batch: DataFrame, batch_id: int) -> None:
+            overwrite_table(batch, out)
 
-    run_available(rows.writeStream.outputMode("complete").foreachBatch(replace), f"{root}/checkpoint")
+        run_available(rows.writeStream.outputMode("complete").foreachBatch(replace), f"{root}/checkpoint")
     return spark.read.parquet(out)
 
 
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+@contextmanager
+def local_session_merge(spark: SparkSession):
+    """Merge session windows inside each input partition before the shuffle.
+
+    A very active account then sends one partial session per task instead of
+    every attempt, the same map-side combining keyed sums get.
+    """
+    old = spark.conf.get(LOCAL_SESSION_MERGE, "false")
+    spark.conf.set(LOCAL_SESSION_MERGE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(LOCAL_SESSION_MERGE, old)
+
+
 def batch_offset_ranges(spark: SparkSession, messages: DataFrame, root: str, dedupe_copies: bool = True) -> DataFrame:
     """Per micro-batch and partition: first and last offset read and the messages taken.
 

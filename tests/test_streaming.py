@@ -103,3 +103,17 @@ def test_kpi_job_handles_a_batch_with_no_orders(spark):
     job.process_batch(batch, 4)
     assert job.read("hourly_revenue").count() == 0
     assert [tuple(r) for r in job.progress("g").select("partition", "until_offset").collect()] == [(3, 8)]
+
+
+def test_sessions_with_a_lateness_limit_close_in_append_mode(spark):
+    # Made-up attempts of one account: two close together, one much later, then a late one.
+    def with_account(request_id, ok=True):
+        return _notice(request_id, ok=ok)[:-1] + b',"accountNo":"10000000001"}'
+
+    rows = [[(0, T0, with_account("202603011000000001001", ok=False)), (1, T0, with_account("202603011005000001002"))],
+            [(2, T0, with_account("202603011200000001003"))],
+            [(3, T0, with_account("202603011700000001004"))]]
+    stream = _facts_stream(spark, _land(spark, rows))
+    out = jobs.account_sessions(spark, stream, fresh_dir(spark, "t-sessions"), lateness="1 hour")
+    got = sorted((r["session_start"].hour, r["attempts"], r["failures"], r["succeeded"]) for r in out.collect())
+    assert got == [(10, 2, 1, True), (12, 1, 0, True)]
