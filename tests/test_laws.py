@@ -174,3 +174,18 @@ def test_joining_the_lookup_keeps_the_order_count(spark, mid_dir):
     unknown = queries.unmatched_province_codes(spark, mid_dir).agg(F.sum("orders")).first()[0]
     totals = {r["province"]: r["orders"] for r in queries.province_totals(spark, mid_dir).collect()}
     assert plain == joined == sum(totals.values()) and totals.get("UNKNOWN", 0) == unknown
+
+
+def test_merging_days_one_by_one_equals_one_merge(spark, small_dir):
+    from chargepulse.plans import batches
+    from chargepulse.session import fresh_dir
+    from chargepulse.sinks.tables import KeyedTable
+
+    rows = batches.hourly_revenue_rows(inputs.facts(spark, small_dir, batches.BATCH_FACT_COLUMNS)).cache()
+    days = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+    stepwise = KeyedTable(spark, fresh_dir(spark, "t-steps"), ["hour_key"], ["orders", "amount"])
+    for lo in range(0, len(days), 7):
+        stepwise.merge(rows.filter(F.col("batch_id").isin(days[lo : lo + 7])))
+    stepwise.merge(rows.filter(F.col("batch_id") == days[0]))
+    whole = queries.merge_hourly_revenue_table(spark, small_dir)
+    assert sorted(map(tuple, stepwise.current().select(*whole.columns).collect())) == sorted(map(tuple, whole.collect()))
