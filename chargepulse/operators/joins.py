@@ -26,7 +26,11 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     on it, so a later de-duplication on that key needs no second shuffle.
     Large inputs already have many splits and are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's layout.
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
