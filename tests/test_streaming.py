@@ -117,3 +117,25 @@ def test_sessions_with_a_lateness_limit_close_in_append_mode(spark):
     out = jobs.account_sessions(spark, stream, fresh_dir(spark, "t-sessions"), lateness="1 hour")
     got = sorted((r["session_start"].hour, r["attempts"], r["failures"], r["succeeded"]) for r in out.collect())
     assert got == [(10, 2, 1, True), (12, 1, 0, True)]
+
+
+def test_main_job_stores_agree_with_the_batch_jobs(spark, small_dir):
+    from chargepulse.plans import queries, streams
+    from chargepulse.sources.tables import read_table, table_path
+
+    stream = capture_stream(spark, table_path(small_dir, "recharge_messages"))
+    job, _ = streams.run_kpi_stream(spark, stream, small_dir, fresh_dir(spark, "t-main"))
+
+    def same(a, b):
+        return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+    assert same(job.progress("kpi-main"), queries.offset_progress(spark, small_dir))
+    kv = read_table(spark, small_dir, "kv_totals")
+    assert same(job.hour_counters(kv), queries.accumulate_hour_counters(spark, small_dir))
+    failures = job.read("failures").groupBy("province", "hour_key").agg(F.sum("failures").cast("bigint"))
+    assert same(failures, queries.province_hour_failures(spark, small_dir))
+    revenue = job.read("hourly_revenue").groupBy("hour_key").agg(F.sum("orders"), F.sum("amount"))
+    assert same(revenue, queries.hourly_revenue(spark, small_dir))
+    assert job.read("top_provinces").groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 10
+    quarantined = job.read("quarantine").select("topic", "partition", "offset").distinct().count()
+    assert quarantined == queries.quarantine_invalid_records(spark, small_dir).count()
