@@ -94,6 +94,24 @@ def test_forecast_covers_the_next_week(spark, mid_dir):
     assert len(out) == 168 and all(r["forecast_orders"] >= 0 for r in out)
 
 
+def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, mid_dir):
+    import datetime as dt
+
+    from chargepulse.operators import models
+
+    f = inputs.facts(spark, mid_dir, ["request_ts"])
+    vol = {r["hour_start"]: r["orders"] for r in models.hourly_volume(f).collect()}
+    first, last = min(vol), max(vol)
+    cut = last - dt.timedelta(hours=168)
+    fc = {r["hour_start"]: r["forecast_orders"] for r in models.forecast_hourly_orders(f, 168, 4, cut).collect()}
+    hist_hours = int((cut - first).total_seconds() // 3600) + 1
+    flat = sum(v for h, v in vol.items() if h <= cut) / hist_hours
+    held = [cut + dt.timedelta(hours=i) for i in range(1, 169)]
+    mae = sum(abs(fc[h] - vol.get(h, 0)) for h in held) / 168
+    mae_flat = sum(abs(flat - vol.get(h, 0)) for h in held) / 168
+    assert len(fc) == 168 and mae < 0.6 * mae_flat
+
+
 def test_anomalies_exceed_their_baseline(spark, mid_dir):
     for r in queries.latency_anomaly_detection(spark, mid_dir).collect():
         assert r["z"] > 4 and r["latency_ms"] > r["baseline_mean_ms"]
@@ -189,3 +207,18 @@ def test_merging_days_one_by_one_equals_one_merge(spark, small_dir):
     stepwise.merge(rows.filter(F.col("batch_id") == days[0]))
     whole = queries.merge_hourly_revenue_table(spark, small_dir)
     assert sorted(map(tuple, stepwise.current().select(*whole.columns).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_latency_anomalies_match_a_brute_force_scan(spark, mid_dir):
+    import pandas as pd
+
+    f = inputs.facts(spark, mid_dir, ["province", "request_ts", "latency_ms"])
+    pdf = pd.DataFrame([r.asDict() for r in f.collect()])
+    pdf["hod"] = pd.to_datetime(pdf["request_ts"]).dt.hour
+    g = pdf.groupby(["province", "hod"])["latency_ms"]
+    pdf["n"], pdf["mean"], pdf["sd"] = g.transform("size"), g.transform("mean"), g.transform(lambda s: s.std(ddof=0))
+    keep = (pdf["n"] >= 30) & (pdf["sd"] > 0)
+    z = (pdf["latency_ms"] - pdf["mean"]) / pdf["sd"]
+    expected = set(map(tuple, pdf.loc[keep & (z > 4), ["topic", "partition", "offset"]].itertuples(index=False)))
+    got = {(r[0], r[1], r[2]) for r in queries.latency_anomaly_detection(spark, mid_dir).select("topic", "partition", "offset").collect()}
+    assert got == expected and got
