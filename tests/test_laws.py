@@ -222,3 +222,9 @@ def test_latency_anomalies_match_a_brute_force_scan(spark, mid_dir):
     expected = set(map(tuple, pdf.loc[keep & (z > 4), ["topic", "partition", "offset"]].itertuples(index=False)))
     got = {(r[0], r[1], r[2]) for r in queries.latency_anomaly_detection(spark, mid_dir).select("topic", "partition", "offset").collect()}
     assert got == expected and got
+
+
+def test_province_clusters_are_reproducible(spark, small_dir):
+    a = sorted((r["province"], r["cluster"]) for r in queries.province_profile_clusters(spark, small_dir).collect())
+    b = sorted((r["province"], r["cluster"]) for r in queries.province_profile_clusters(spark, small_dir).collect())
+    assert a == b and len({c for _, c in a}) <= 4
