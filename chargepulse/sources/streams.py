@@ -83,3 +83,25 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     files = reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file_path"), "value")
     lines = files.select("file_path", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def assign_offsets_from_commits(latest: DataFrame, group_id: str, max_partitions: int = 100_000) -> dict[str, dict[int, int]]:
+    """``{topic: {partition: next_offset}}`` of a group's latest commits, for ``kafka_options``.
+
+    ``latest`` is the output of ``operators.offsets.latest_commits``; it has
+    one row per committed partition, so at most ``max_partitions`` rows are
+    brought to the driver (more raise an error instead of truncating).
+    Topic names are kept whole, hyphens included.
+    """
+    rows = (
+        latest.filter(F.col("group_id") == group_id)
+        .select("topic", "partition", "until_offset")
+        .limit(max_partitions + 1)
+        .collect()
+    )
+    if len(rows) > max_partitions:
+        raise ValueError(f"group {group_id} has more than {max_partitions} committed partitions")
+    out: dict[str, dict[int, int]] = {}
+    for r in rows:
+        out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["until_offset"])
+    return out

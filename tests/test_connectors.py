@@ -64,3 +64,22 @@ def test_redis_client_needs_the_package():
         pytest.skip("redis package present; no server to test against")
     with pytest.raises(RuntimeError):
         kv.redis_totals_factory("localhost")()
+
+
+def test_assign_offsets_come_from_the_latest_commits(spark):
+    import datetime as dt
+
+    from chargepulse.operators.offsets import latest_commits
+    from chargepulse.sources.streams import assign_offsets_from_commits
+
+    t = dt.datetime(2026, 3, 1)
+    # Made-up commits: a reset moves partition 0 backwards and still wins.
+    commits = spark.createDataFrame(
+        [("g", "recharge-notify-dr", 0, 188, t), ("g", "recharge-notify-dr", 0, 52, t + dt.timedelta(minutes=1)),
+         ("g", "recharge-notify", 3, 10, t), ("h", "recharge-notify", 3, 99, t)],
+        "group_id string, topic string, partition int, until_offset bigint, committed_at timestamp",
+    )
+    got = assign_offsets_from_commits(latest_commits(commits), "g")
+    assert got == {"recharge-notify-dr": {0: 52}, "recharge-notify": {3: 10}}
+    opts = kafka_options("b:9092", assign_offsets=got)
+    assert json.loads(opts["startingOffsets"])["recharge-notify-dr"] == {"0": 52}
