@@ -139,3 +139,28 @@ def test_main_job_stores_agree_with_the_batch_jobs(spark, small_dir):
     assert job.read("top_provinces").groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 10
     quarantined = job.read("quarantine").select("topic", "partition", "offset").distinct().count()
     assert quarantined == queries.quarantine_invalid_records(spark, small_dir).count()
+
+
+def test_hour_counters_are_refreshed_per_batch_and_replay_safe(spark):
+    import json
+
+    from tests.test_connectors import FileClient
+
+    folder = fresh_dir(spark, "t-kv-hours")
+    os.makedirs(folder)
+    # Made-up stored counter of hour 2026030110 left by an earlier run.
+    prior = spark.createDataFrame([("2026030110", None, "5")], "store_key string, field string, value string")
+    dim = load_province_dim(golden.province_lines(spark))
+    job = KpiStreamJob(spark, fresh_dir(spark, "t-kv-job"), dim, prior_kv=prior, kv_client_factory=lambda: FileClient(folder))
+    b0 = spark.createDataFrame([("t", 0, 0, T0, _notice("202603011000000001001"))], MESSAGE_SCHEMA)
+    b1 = spark.createDataFrame([("t", 0, 1, T0, _notice("202603011010000001002")), ("t", 0, 2, T0, _notice("202603011100000001003"))], MESSAGE_SCHEMA)
+    job.process_batch(b0, 0)
+    job.process_batch(b1, 1)
+    job.process_batch(b1, 1)
+    last = {}
+    for name in sorted(os.listdir(folder), key=lambda n: os.path.getmtime(os.path.join(folder, n))):
+        with open(os.path.join(folder, name)) as f:
+            for line in f:
+                k, fld, v = json.loads(line)
+                last[k] = v
+    assert last == {"2026030110": "7", "2026030111": "1"}
