@@ -26,6 +26,24 @@ FACT_COLUMNS = [
 ]
 # Carried along for reports; pruned by the optimizer where unused.
 DETAIL_COLUMNS = ["result_code", "account_no", "channel_code"]
+ALL_FACT_COLUMNS = ["msg_ts", *FACT_COLUMNS, *DETAIL_COLUMNS, "province", "province_matched"]
+PROVINCE_COLUMNS = ("province", "province_matched")
+# Columns of the published fact table.
+RECHARGE_FACTS_COLUMNS = [
+    *MESSAGE_KEY,
+    "request_id",
+    "request_key",
+    "minute_key",
+    "hour_key",
+    "day_key",
+    "request_ts",
+    "notify_ts",
+    "latency_ms",
+    "is_success",
+    "fee",
+    "province_code",
+    "province",
+]
 
 
 def project_facts(valid: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,21 +79,16 @@ def attach_province(facts: DataFrame, dim: DataFrame) -> DataFrame:
     joined = facts.join(names, facts["province_code"] == F.col("_code"), "left")
     matched = F.col("_code").isNotNull()
     return joined.select(
-        *[c for c in facts.columns],
+        *facts.columns,
         F.when(matched, F.col("_name")).otherwise(F.lit(UNKNOWN_PROVINCE)).alias("province"),
         matched.alias("province_matched"),
     )
 
 
-def legacy_label(c=F.col):
+def legacy_label():
     """The wrapped province label ``Some(name)``, or ``None`` for an unknown code."""
-    return F.when(c("province_matched"), F.concat(F.lit("Some("), c("province"), F.lit(")"))).otherwise(
-        F.lit("None")
-    )
-
-
-ALL_FACT_COLUMNS = ["msg_ts", *FACT_COLUMNS, *DETAIL_COLUMNS, "province", "province_matched"]
-PROVINCE_COLUMNS = ("province", "province_matched")
+    wrapped = F.concat(F.lit("Some("), F.col("province"), F.lit(")"))
+    return F.when(F.col("province_matched"), wrapped).otherwise(F.lit("None"))
 
 
 def message_facts(messages: DataFrame, dim: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -104,20 +117,3 @@ def line_facts(prepared_lines: DataFrame, dim: DataFrame) -> DataFrame:
     classified = classify(prepared_lines, F.col("text"), LINE_KEY)
     valid = classified.filter(F.col("status") == F.lit(VALID))
     return attach_province(project_facts(valid, LINE_KEY), dim)
-
-
-RECHARGE_FACTS_COLUMNS = [
-    *MESSAGE_KEY,
-    "request_id",
-    "request_key",
-    "minute_key",
-    "hour_key",
-    "day_key",
-    "request_ts",
-    "notify_ts",
-    "latency_ms",
-    "is_success",
-    "fee",
-    "province_code",
-    "province",
-]
