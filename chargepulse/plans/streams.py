@@ -28,38 +28,43 @@ def static_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim
 
 
-def _facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_on_capture(spark: SparkSession, data_dir: str, job, name: str) -> DataFrame:
+    """Run ``job(spark, facts_stream, root)`` over the capture; release the lookup afterwards."""
     use_utc(spark)
-    stream = capture_stream(spark, table_path(data_dir, "recharge_messages"))
-    return jobs.stream_facts(stream, static_dim(spark, data_dir))
+    dim = static_dim(spark, data_dir)
+    try:
+        stream = capture_stream(spark, table_path(data_dir, "recharge_messages"))
+        return job(spark, jobs.stream_facts(stream, dim), fresh_dir(spark, name))
+    finally:
+        dim.unpersist()
 
 
 def stream_hourly_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.hourly_event_windows(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "hourly-windows"))
+    return _run_on_capture(spark, data_dir, jobs.hourly_event_windows, "hourly-windows")
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.running_province_totals(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "running-totals"))
+    return _run_on_capture(spark, data_dir, jobs.running_province_totals, "running-totals")
 
 
 def stream_top_provinces_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.cumulative_top_provinces(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "cumulative-top"))
+    return _run_on_capture(spark, data_dir, jobs.cumulative_top_provinces, "cumulative-top")
 
 
 def stream_watermarked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.watermarked_hourly(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "watermarked-hourly"))
+    return _run_on_capture(spark, data_dir, jobs.watermarked_hourly, "watermarked-hourly")
 
 
 def stream_dedup_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.deduplicated_notices(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "dedup-notices"))
+    return _run_on_capture(spark, data_dir, jobs.deduplicated_notices, "dedup-notices")
 
 
 def stream_sliding_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.sliding_success_rate(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "sliding-rate"))
+    return _run_on_capture(spark, data_dir, jobs.sliding_success_rate, "sliding-rate")
 
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.account_sessions(spark, _facts_stream(spark, data_dir), fresh_dir(spark, "account-sessions"))
+    return _run_on_capture(spark, data_dir, jobs.account_sessions, "account-sessions")
 
 
 def run_kpi_stream(
@@ -98,4 +103,5 @@ def recharge_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     stream = capture_stream(spark, table_path(data_dir, "recharge_messages"))
     job, _ = run_kpi_stream(spark, stream, data_dir, fresh_dir(spark, "kpi-stream"))
+    job.dim.unpersist()
     return finish_kpi_stores(spark, job, data_dir)
