@@ -15,9 +15,10 @@ NOTICE_SERVICE = "rechargenotifyreq"
 def json_struct(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     """``text`` decoded as a JSON object of string ``fields`` plus a corrupt-record slot.
 
-    All fields are declared as strings, so ``"50"`` and ``50`` decode alike
-    (bare numbers keep their literal text).  Field names match exactly,
-    letter case included.
+    All fields are declared as strings, so ``"50"`` and ``50`` decode alike.
+    A bare JSON number is re-printed by the JSON reader through a double
+    (``50.00`` becomes ``50.0``, ``1e3`` becomes ``1000.0``); quoted numbers
+    keep their text.  Field names match exactly, letter case included.
     """
     schema = T.StructType(
         [T.StructField(wire, T.StringType(), True) for wire, _ in fields]

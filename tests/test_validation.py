@@ -72,11 +72,16 @@ def test_reject_reasons_in_order(spark):
     assert [got[i] for i in range(len(CASES))] == [s for _, s in CASES]
 
 
-def test_bare_numbers_keep_their_text(spark):
-    df = spark.createDataFrame([(b'{"serviceName":"x","chargefee":50.125,"provinceCode":101}',)], "value binary")
-    df = df.selectExpr("'t' topic", "0 partition", "0L offset", "current_timestamp() msg_ts", "value")
-    r = classify_messages(df).first()
-    assert (r["charge_fee"], r["province_code"]) == ("50.125", "101")
+def test_bare_numbers_decode_as_text(spark):
+    rows = [
+        (0, b'{"serviceName":"x","chargefee":50.125,"provinceCode":101}'),
+        (1, b'{"serviceName":"x","chargefee":50.00,"provinceCode":101}'),
+    ]
+    df = spark.createDataFrame(rows, "offset long, value binary")
+    df = df.selectExpr("'t' topic", "0 partition", "offset", "current_timestamp() msg_ts", "value")
+    got = {r["offset"]: (r["charge_fee"], r["province_code"]) for r in classify_messages(df).collect()}
+    # the JSON reader prints a bare number again through a double: 50.00 becomes 50.0
+    assert got == {0: ("50.125", "101"), 1: ("50.0", "101")}
 
 
 @pytest.mark.parametrize(
