@@ -14,6 +14,8 @@ and the ids of frequent words are kept.
 from __future__ import annotations
 
 import re
+from array import array
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,16 +24,17 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-CACHE = 300_000
+CACHE = 500_000
 BATCH_BYTES = 8 << 20
 BLANK = "▁"
+MANY = 1 << 24
+LOWEST = float("-inf")
 
 
 class PieceEncoder(dict):
     """Ids of words as little-endian unsigned 32-bit integers, by word.
 
-    A key is the text after a blank; a key that starts with a line break is the
-    text after that line break.  ``model`` holds the bytes of a BPE model with
+    A key is the text after a blank, or ``BLANK`` and the text after a line break.  ``model`` holds the bytes of a BPE model with
     byte fallback and no normalisation of its own; others raise ``ValueError``.
     """
 
@@ -51,7 +54,9 @@ class PieceEncoder(dict):
         self.ends = tuple(np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
         self.score = {p.piece: p.score for p in proto.pieces if p.type == 1}
         self.piece = [p.piece for p in proto.pieces]
+        self.length = [len(p) for p in self.piece]
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.line_break = array("I", [self.bytes[10]]).tobytes()
         self.apart: dict[int, bool] = {}
         self.matches = ahocorasick.Automaton()
         for i, p in enumerate(proto.pieces):
@@ -61,29 +66,31 @@ class PieceEncoder(dict):
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging the best pair again and again."""
-        parts = list(text)
+        parts, score = list(text), self.score.get
         while True:
-            best = max(((self.score.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))), default=(-np.inf, 0))
-            if best[0] == -np.inf:
+            found = [score(a + b, LOWEST) for a, b in zip(parts, parts[1:], strict=False)]
+            best = max(found, default=LOWEST)
+            if best == LOWEST:
                 return parts
-            i = -best[1]
+            i = found.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """``left`` is -1 at the start of a text."""
         pair = [self.piece[i] for i in (left, right) if i >= 0]
-        out = self.apart[(left + 1) << 32 | right] = self.merged("".join(pair)) == pair
+        out = self.apart[left * MANY + right] = self.merged("".join(pair)) == pair
         return out
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> bytes:
         """Ids of a text whose blanks are written as ``BLANK``."""
         last = [-1] * (len(text) + 1)  # -1: a character outside the vocabulary, or the start
-        apart = self.apart
-        for end, (length, i) in self.matches.iter(text):
-            left = last[end + 1 - length]
-            fits = apart.get((left + 1) << 32 | i)
-            if self._stay_apart(left, i) if fits is None else fits:
-                last[end + 1] = i
+        apart = self.apart.get
+        for end, (length, i) in self.matches.iter(text):  # of pieces with one end the longest comes first
+            if last[end + 1] < 0:
+                left = last[end + 1 - length]
+                fits = apart(left * MANY + i)
+                if self._stay_apart(left, i) if fits is None else fits:
+                    last[end + 1] = i
         out, at = [], len(text)
         while at:
             i = last[at]
@@ -92,15 +99,14 @@ class PieceEncoder(dict):
                 at -= 1
             else:
                 out.append(i)
-                at -= len(self.piece[i])
-        return out[::-1]
+                at -= self.length[i]
+        return array("I", out[::-1]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if "\n" in word[1:]:
-            first, *rest = word.split("\n") if word[0] != "\n" else ("\n" + word[1:].split("\n")[0], *word[1:].split("\n")[1:])
-            return self[first] + b"".join(self["\n" + w] for w in rest)
-        text = word if word[:1] == "\n" else BLANK + word
-        out = self[word] = np.array(self.ids(text), "<u4").tobytes()
+        first, *rest = word.split("\n")
+        if rest:  # a line break is no part of any piece
+            return self[first] + b"".join(self.line_break + (self[BLANK + w] if w else b"") for w in rest)
+        out = self[word] = self.ids(word[1:] if word[:1] == BLANK else BLANK + word)
         return out
 
     def encode(self, text: str | None) -> bytes:
@@ -112,7 +118,7 @@ class PieceEncoder(dict):
         text = text.replace(BLANK, " ")
         if "  " in text or text[0] == " " or text[-1] == " ":
             words = re.findall(" +[^ ]*", " " + text)
-            ids = (self[w[1:]] if w[1:2] != " " else np.array(self.ids(w.replace(" ", BLANK)), "<u4").tobytes() for w in words)
+            ids = (self[w[1:]] if w[1:2] != " " else self.ids(w.replace(" ", BLANK)) for w in words)
         else:
             ids = map(self.__getitem__, text.split(" "))
         return self.ends[0] + b"".join(ids) + self.ends[1]
@@ -121,6 +127,12 @@ class PieceEncoder(dict):
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder for all tasks of a Python process."""
+    return PieceEncoder(model)
+
+
 def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_tokens``, ``ids`` and ``decoded`` of every document.
 
@@ -130,7 +142,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     """
 
     def run(batches):
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             rows, size, start = [], 0, 0
             for i, text in enumerate(batch.column(1)):

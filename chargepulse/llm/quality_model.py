@@ -120,12 +120,14 @@ class QualityModel:
 
         def run(batches):
             for batch in batches:
-                score = model.probability(pooled(batch.column(batch.num_columns - 1), model.vectors)).astype(np.float64)
-                yield pa.record_batch([*batch.columns[:-1], pa.array(score)], [*names, "score"])
+                score = model.probability(pooled(batch.column(at), model.vectors)).astype(np.float64)
+                yield pa.record_batch([*batch.columns[: len(names)], pa.array(score)], [*names, "score"])
 
         names = list(dict.fromkeys([id_col, *keep]))
+        at = names.index(text_col) if text_col in names else len(names)
         head = [f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in names]
-        return docs.select(*names, F.col(text_col).alias("text to score")).mapInArrow(run, ", ".join([*head, "score double"]))
+        plan = docs.select(*names, *([] if text_col in names else [F.col(text_col).alias("text to score")]))
+        return plan.mapInArrow(run, ", ".join([*head, "score double"]))
 
 
 def train_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, seed: int = 7) -> tuple[np.ndarray, ...]:

@@ -88,14 +88,15 @@ class ToxicityModel:
         def run(batches):
             verdicts = _Verdicts(model)
             for batch in batches:
-                texts = batch.column(batch.num_columns - 1).cast(pa.large_binary())
+                texts = batch.column(at).cast(pa.large_binary())
                 n = np.array([sum(verdicts.of(t.as_py())) for t in texts], np.int64)
                 score = n / (n + model.windows - 0.5)
-                yield pa.record_batch([*batch.columns[:-1], pa.array(n), pa.array(score)], [*names, "toxic_windows", "score"])
+                yield pa.record_batch([*batch.columns[: len(names)], pa.array(n), pa.array(score)], [*names, "toxic_windows", "score"])
 
         names = list(dict.fromkeys([id_col, *keep]))
+        at = names.index(text_col) if text_col in names else len(names)
         head = [f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in names]
-        plan = docs.select(*names, F.col(text_col).alias("text to score"))
+        plan = docs.select(*names, *([] if text_col in names else [F.col(text_col).alias("text to score")]))
         return plan.mapInArrow(run, ", ".join([*head, "toxic_windows long", "score double"]))
 
 
