@@ -24,7 +24,7 @@ from chargepulse.llm.words import hashed_words, mix, owners, sums, text_chunks
 BUCKET_BITS = 14
 DIMS = 32
 NONZERO = 4
-CHUNKS_AT_ONCE = 8
+CHUNKS_AT_ONCE = 2
 
 
 def _index_vectors() -> np.ndarray:
