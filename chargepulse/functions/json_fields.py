@@ -8,25 +8,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
 NOTICE_SERVICE = "rechargenotifyreq"
 
 
 def json_struct(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
-    """``text`` decoded as a JSON object of string ``fields`` plus a corrupt-record slot.
+    """``text`` decoded as a JSON object of string ``fields``.
 
     All fields are declared as strings, so ``"50"`` and ``50`` decode alike.
-    A bare JSON number is re-printed by the JSON reader through a double
-    (``50.00`` becomes ``50.0``, ``1e3`` becomes ``1000.0``); quoted numbers
-    keep their text.  Field names match exactly, letter case included.
+    Field names match exactly, letter case included.  The text is read as the
+    only element of an array: whatever follows the object, a second object
+    included, then makes it malformed, and the result is null.
     """
-    schema = T.StructType(
-        [T.StructField(wire, T.StringType(), True) for wire, _ in fields]
-        + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
-    )
-    return F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    )
+    schema = T.StructType([T.StructField(wire, T.StringType(), True) for wire, _ in fields])
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    only = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 1) & text.rlike(r"^\s*\{"), e[0]))
+    return only[0]
+
+
+def _literal(text: Column, value: Column, wire: str) -> Column:
+    """``value`` as the sender wrote it.
+
+    The JSON reader prints a bare number with a fraction or exponent again
+    through a double (``50.00`` becomes ``50.0``).  The number is then taken from
+    the text, provided that it is the same one.
+    """
+    written = F.regexp_extract(text, rf'"{wire}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?[0-9][0-9]*[.E]") & same, written).otherwise(value)
 
 
 def decoded_fields(text: Column, decoded: Column, fields: Sequence[tuple[str, str]]) -> list[Column]:
@@ -39,13 +48,12 @@ def decoded_fields(text: Column, decoded: Column, fields: Sequence[tuple[str, st
     parsed = F.coalesce(
         text.isNotNull()
         & F.is_valid_utf8(text)
-        & decoded.isNotNull()
-        & decoded.getField(CORRUPT_FIELD).isNull(),
+        & decoded.isNotNull(),
         F.lit(False),
     )
     out = [parsed.alias("parsed")]
     for wire, name in fields:
-        out.append(F.when(parsed, decoded.getField(wire)).alias(name))
+        out.append(F.when(parsed, _literal(text, decoded.getField(wire), wire)).alias(name))
     return out
 
 

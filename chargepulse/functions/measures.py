@@ -10,7 +10,7 @@ from chargepulse.schemas import MONEY
 SUCCESS_CODE = "0000"
 # A decimal number as senders write it, quoted or bare: optional sign,
 # digits with an optional fraction, and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def success_flag(result_code: Column) -> Column:

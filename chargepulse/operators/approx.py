@@ -1,48 +1,20 @@
-"""Approximate heavy hitters with bounded memory (mergeable Misra-Gries summaries)."""
+"""Approximate heavy hitters with bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Counters kept per summary; the count of every item is under-estimated by at
-# most N / (COUNTERS + 1) over N input rows.
 COUNTERS = 2000
 
 
-def _compress(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(column: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[column].fillna("\x00null").value_counts()
-            acc = _compress(acc.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": acc.index.astype(str), "n": acc.values.astype("int64")})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, column: str, top: int = 10, counters: int = COUNTERS) -> DataFrame:
-    """The ``top`` most frequent values of ``column`` with under-estimated counts.
+    """``rank``, value and ``estimate`` of the ``top`` most frequent values of ``column``.
 
-    Every task keeps one Misra-Gries summary of at most ``counters`` items
-    while streaming over its rows; summaries are merged by adding counters
-    per item, which keeps the error within N / (counters + 1).  Memory is
-    bounded by ``counters`` per task whatever the number of distinct values.
+    Spark's frequent-items sketch tracks at most ``counters`` values in a task,
+    whatever the number of different ones.
     """
-    parts = df.select(column).mapInPandas(_summaries(column, counters), "item string, n bigint")
-    merged = parts.groupBy("item").agg(F.sum("n").cast("bigint").alias("estimate"))
-    best = merged.orderBy(F.desc("estimate"), F.asc("item")).limit(top)
-    w = Window.orderBy(F.desc("estimate"), F.asc("item"))
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), F.col("item").alias(column), "estimate")
+    found = df.agg(F.expr(f"approx_top_k({column}, {top}, {counters})").alias("found"))
+    order = F.expr("array_sort(found, (a, b) -> CASE WHEN a.count <> b.count THEN int(sign(b.count - a.count)) WHEN a.item < b.item THEN -1 ELSE 1 END)")
+    rows = found.select(F.posexplode(order).alias("at", "one"))
+    return rows.select((F.col("at") + 1).alias("rank"), F.col("one.item").alias(column), F.col("one.count").cast("bigint").alias("estimate"))

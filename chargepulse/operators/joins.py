@@ -1,4 +1,4 @@
-"""Join and layout helpers: bounded lookups and parallel scans."""
+"""Join helpers: lookups of bounded size."""
 
 from __future__ import annotations
 
@@ -16,21 +16,3 @@ def lookup(df: DataFrame) -> DataFrame:
     """
     return df
 
-
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster when its scan has fewer partitions than cores.
-
-    A small input stored as one parquet row group is read by a single task;
-    spreading it lets the CPU-heavy decoding use every core.  With ``keys``
-    (a near-unique key such as the message key) the rows are hash-partitioned
-    on it, so a later de-duplication on that key needs no second shuffle.
-    Large inputs already have many splits and are left as they are.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= target:
-            return df
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's layout.
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargepulse.operators.facts import message_facts
-from chargepulse.operators.joins import spread
-from chargepulse.operators.validate import MESSAGE_KEY
 from chargepulse.session import use_utc
 from chargepulse.sources.province import load_province_dim
 from chargepulse.sources.tables import read_table
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured messages, spread over all cores when the capture is small."""
+    """The captured messages."""
     use_utc(spark)
-    return spread(read_table(spark, data_dir, "recharge_messages"), MESSAGE_KEY)
+    return read_table(spark, data_dir, "recharge_messages")
 
 
 def province_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chargepulse.operators import approx, kpis, models, offsets, quality, reports, totals
 from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS
-from chargepulse.operators.joins import spread
 from chargepulse.operators.validate import MESSAGE_KEY, classify_messages, quarantine_messages
 from chargepulse.plans import batches
 from chargepulse.plans.inputs import facts, messages, province_dim
@@ -277,7 +276,7 @@ def landed_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     from chargepulse.operators.validate import LINE_KEY, VALID, classify, quarantine
 
     use_utc(spark)
-    lines = prepare_log_lines(spread(read_table(spark, data_dir, "log_files"), LINE_KEY))
+    lines = prepare_log_lines(read_table(spark, data_dir, "log_files"))
     root = fresh_dir(spark, "landed-logs")
     classified = classify(lines, F.col("text"), LINE_KEY).persist()
     try:
@@ -317,7 +316,7 @@ def _batch_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     write_batches(df, path)
-    return read_batches(spark, path).select(*df.columns)
+    return read_batches(spark, path, df.schema).select(*df.columns)
 
 
 def append_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:

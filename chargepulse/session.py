@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     ctx = spark.sparkContext
     if not root:
         root = ctx.getCheckpointDir()
+    if not root and not ctx.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="chargepulse-")
         ctx.setCheckpointDir(root)

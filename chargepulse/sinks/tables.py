@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,9 @@ class KeyedTable:
         """The merge log (``batch_col``, ``version``), or None before the first merge."""
         try:
             return self.spark.read.parquet(self.log_path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise  # the log may exist: merging without it would lose what is stored
             return None
 
     def version(self) -> int | None:
@@ -75,7 +78,7 @@ class KeyedTable:
             return self.version()
         last = f"last_{self.batch_col}"
         new = increments.groupBy(*self.keys).agg(
-            *[F.sum(c).alias(c) for c in self.sums], F.max(self.batch_col).alias(last)
+            *[F.sum(c).cast(increments.schema[c].dataType).alias(c) for c in self.sums], F.max(self.batch_col).alias(last)
         )
         cur = self.current()
         if cur is not None:

@@ -14,17 +14,19 @@ def kafka_options(
     assign_offsets: dict[str, dict[str, int]] | None = None,
     max_offsets_per_trigger: int | None = None,
     group_id: str | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for the recharge topics.
 
     Subscribes to ``topics`` from the earliest offset, or, with
     ``assign_offsets`` (``{topic: {partition: offset}}``), reads only those
     partitions from the given offsets.  ``max_offsets_per_trigger`` bounds
-    one micro-batch (a total over all partitions).
+    one micro-batch (a total over all partitions).  Messages that expired before
+    they were read stop the stream, unless ``fail_on_data_loss`` is off.
     """
     import json
 
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if assign_offsets:
         opts["assign"] = json.dumps({t: sorted(int(p) for p in parts) for t, parts in assign_offsets.items()})
         opts["startingOffsets"] = json.dumps(

@@ -218,7 +218,8 @@ def batch_offset_ranges(spark: SparkSession, messages: DataFrame, root: str, ded
         write_batches(ranges.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), out)
 
     run_available(m.writeStream.foreachBatch(record), f"{root}/checkpoint")
-    return spark.read.parquet(out).select("batch_id", "topic", "partition", "first_offset", "last_offset", "messages")
+    schema = "topic string, partition int, first_offset bigint, last_offset bigint, messages bigint, batch_id bigint"
+    return spark.read.schema(schema).parquet(out).select("batch_id", "topic", "partition", "first_offset", "last_offset", "messages")
 
 
 def landed_file_counts(spark: SparkSession, lines: DataFrame, dim: DataFrame, root: str) -> DataFrame:

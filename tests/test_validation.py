@@ -80,8 +80,24 @@ def test_bare_numbers_decode_as_text(spark):
     df = spark.createDataFrame(rows, "offset long, value binary")
     df = df.selectExpr("'t' topic", "0 partition", "offset", "current_timestamp() msg_ts", "value")
     got = {r["offset"]: (r["charge_fee"], r["province_code"]) for r in classify_messages(df).collect()}
-    # the JSON reader prints a bare number again through a double: 50.00 becomes 50.0
-    assert got == {0: ("50.125", "101"), 1: ("50.0", "101")}
+    assert got == {0: ("50.125", "101"), 1: ("50.00", "101")}
+
+
+NOTICE = _json(_with()).decode()
+
+
+@pytest.mark.parametrize(
+    "text",
+    [NOTICE + " xyz", NOTICE + NOTICE, NOTICE + "," + NOTICE, NOTICE.replace('"', "'"), '{"chargefee": NaN}', "[" + NOTICE + "]", "5", "null", ""],
+)
+def test_text_that_is_not_one_object_is_malformed(spark, text):
+    rows = spark.createDataFrame([(text.encode(),)], "value binary")
+    df = rows.selectExpr("'t' topic", "0 partition", "0L offset", "current_timestamp() msg_ts", "value")
+    assert classify_messages(df).first()["status"] == "malformed_json"
+
+
+def test_fee_with_a_line_break_is_no_number(spark):
+    assert spark.createDataFrame([("10\n",)], "fee string").select(fee_amount(F.col("fee"))).first()[0] is None
 
 
 @pytest.mark.parametrize(
