@@ -58,7 +58,7 @@ def found_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
     matches = (
         words.select("row", "id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(hashes).alias("pos", "hash"))
-        .join(pairs, "hash", "left")
+        .join(F.broadcast(pairs), "hash", "left")  # as many rows as the templates have words
         .filter("template IS NOT NULL OR pos IS NULL OR pos = 0")  # the first word stands for the document
     )
     votes = matches.groupBy("row", "id", "n_words", "template", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("diagonal")).agg(

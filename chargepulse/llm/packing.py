@@ -12,6 +12,7 @@ shuffled, and a lost task is simply run again.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -38,7 +39,7 @@ class TokenEncoder(dict):
         self.kind = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.library.encode_ordinary(text), self.kind).tobytes()
+        return array("H" if self.kind.itemsize == 2 else "I", self.library.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         out = self[word] = self._ids(" " + word)

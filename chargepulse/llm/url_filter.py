@@ -63,7 +63,7 @@ def _by_host(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return (
         urls.withColumn("labels", labels)
         .select("url", "path", F.explode(ends).alias("at"))
-        .join(table, "at")
+        .join(F.broadcast(table), "at")  # the rules, whatever the number of pages
         .filter(F.expr("startswith(path, start)"))
         .groupBy("url")
         .agg(F.max(F.struct(F.length("rule"), "rule", "rule_verdict")).alias("r"))
@@ -79,10 +79,10 @@ def _by_pattern(urls: DataFrame, patterns: list[tuple[str, str]]) -> DataFrame:
     tokens = urls.select("url", F.lower("url").alias("low")).select(
         "url", "low", F.explode(F.array_distinct(F.regexp_extract_all("low", F.lit(TOKENS), 0))).alias("token")
     )
-    seen = tokens.join(needed.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("n"))
-    filed = needed.join(seen, "token", "left").groupBy("pattern").agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token"))
+    seen = tokens.join(F.broadcast(needed.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("n"))
+    filed = needed.join(F.broadcast(seen), "token", "left").groupBy("pattern").agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token"))
     return (
-        tokens.join(filed.join(table, "pattern"), "token")
+        tokens.join(F.broadcast(filed.join(table, "pattern")), "token")
         .filter(F.expr("low RLIKE regex"))
         .groupBy("url")
         .agg(F.min("pattern_verdict").alias("pattern_verdict"))
