@@ -20,7 +20,8 @@ def write_fact_table(spark: SparkSession, data_dir: str, path: str) -> None:
     Fails if ``path`` already exists: a rebuild goes to a new folder.
     """
     f = facts(spark, data_dir, ALL_FACT_COLUMNS)
-    f.repartition("day_key").write.mode("errorifexists").partitionBy("day_key").parquet(path)
+    # The hint gathers a day's rows in few files, and splits a day that is too large for one task.
+    f.hint("rebalance", "day_key").write.mode("errorifexists").partitionBy("day_key").parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:

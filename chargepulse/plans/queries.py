@@ -250,6 +250,12 @@ def latest_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.latest_commits(read_table(spark, data_dir, "offset_commits"))
 
 
+def offset_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's commits per partition in sequence, with resets and idle re-commits marked."""
+    use_utc(spark)
+    return offsets.commit_history(read_table(spark, data_dir, "offset_commits"))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(read_table(spark, data_dir, "offset_commits"), messages(spark, data_dir))
 

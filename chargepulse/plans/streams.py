@@ -67,6 +67,10 @@ def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_capture(spark, data_dir, jobs.account_sessions, "account-sessions")
 
 
+def stream_late_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_on_capture(spark, data_dir, jobs.arrival_delays, "arrival-delays")
+
+
 def run_kpi_stream(
     spark: SparkSession,
     messages: DataFrame,
@@ -74,15 +78,18 @@ def run_kpi_stream(
     root: str,
     trigger: dict | None = None,
     dedupe_copies: bool = True,
+    **stores,
 ):
     """Start the main job on ``messages`` with the province list of ``data_dir``.
 
     ``dedupe_copies`` drops repeated (topic, partition, offset) rows of a
     replayed capture, keeping the keys in streaming state; a Kafka source
-    never repeats an offset, so pass False there.
+    never repeats an offset, so pass False there.  ``stores`` are the outputs of
+    :class:`KpiStreamJob` beside its tables: ``jdbc``, ``kv_client_factory`` and
+    ``prior_kv``, the totals that earlier runs left.
     """
     use_utc(spark)
-    job = KpiStreamJob(spark, root, static_dim(spark, data_dir))
+    job = KpiStreamJob(spark, root, static_dim(spark, data_dir), **stores)
     source = messages.dropDuplicates(MESSAGE_KEY) if dedupe_copies else messages
     return job, job.run(source, trigger)
 

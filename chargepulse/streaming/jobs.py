@@ -13,10 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargepulse.operators import kpis
+from chargepulse.operators import kpis, totals
 from chargepulse.operators.facts import attach_province, project_facts
 from chargepulse.operators.validate import MESSAGE_KEY, VALID, classify_messages
 from chargepulse.schemas import MONEY
+from chargepulse.sinks.tables import read_batches, write_batches, write_key_values_with
 from chargepulse.streaming.outputs import ChangeLog, overwrite_table, run_available
 
 # Session gap: orders less than 10 minutes apart belong to one session.  Spark
@@ -28,13 +29,14 @@ def stream_facts(messages: DataFrame, dim: DataFrame, dedupe_copies: bool = True
     """Order facts of a message stream, with the province attached (stream-static join).
 
     A replayed capture may hold copies of one (topic, partition, offset); with
-    ``dedupe_copies`` they are dropped with the message key kept in state.  A
-    Kafka source never delivers copies, so the state can be skipped there.
+    ``dedupe_copies`` they are dropped with the message key kept in state, after
+    decoding, so that raw values are not shuffled.  A Kafka source never delivers
+    copies, so the state can be skipped there.
     """
-    m = messages.dropDuplicates(MESSAGE_KEY) if dedupe_copies else messages
-    classified = classify_messages(m)
+    classified = classify_messages(messages)
     valid = classified.filter(F.col("status") == F.lit(VALID))
-    return attach_province(project_facts(valid, MESSAGE_KEY + ["msg_ts"]), dim)
+    facts = project_facts(valid, MESSAGE_KEY + ["msg_ts"])
+    return attach_province(facts.dropDuplicates(MESSAGE_KEY) if dedupe_copies else facts, dim)
 
 
 def hourly_event_windows(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
@@ -62,6 +64,49 @@ def running_province_totals(spark: SparkSession, facts: DataFrame, root: str) ->
     return log.current()
 
 
+def arrival_delays(spark: SparkSession, facts: DataFrame, root: str, accuracy: int = 10_000) -> DataFrame:
+    """How late orders arrive on each topic partition, to choose a lateness limit from.
+
+    The delay is arrival minus request time in milliseconds.  Quantiles come from a
+    sketch of bounded size per partition, kept in state; their rank is off by at most
+    ``1 / accuracy`` of the orders.  ``orders`` and ``max_delay_ms`` are exact.
+    """
+    delay = F.unix_millis("msg_ts") - F.unix_millis("request_ts")
+    agg = facts.withColumn("delay", delay).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("q"),
+        F.max("delay").alias("max_delay_ms"),
+    )
+    quantiles = [F.col("q")[i].alias(name) for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))]
+    rows = agg.select("topic", "partition", "orders", *quantiles, "max_delay_ms")
+    log = ChangeLog(spark, f"{root}/out", ["topic", "partition"])
+    run_available(rows.writeStream.outputMode("update").foreachBatch(log.write), f"{root}/checkpoint")
+    return log.current()
+
+
+def request_key_totals(spark: SparkSession, facts: DataFrame, prior: DataFrame, root: str, client_factory=None) -> DataFrame:
+    """Absolute totals per request key, written after each batch for the keys it touched.
+
+    The stream's own sums are checkpointed state; ``prior`` holds the totals of
+    earlier runs (see ``totals.stored_hash_totals``) and is added to each.  As totals
+    are set and not increased, a batch that runs again writes the same values.
+    With ``client_factory`` they also go to a key-value store.  Returns all writes.
+    """
+    out = f"{root}/out"
+    sums = facts.groupBy(F.col("request_key").alias("period")).agg(*kpis.measure_sums())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = totals.add_hash_totals(prior, batch, how="right").withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        write_batches(now, out)
+        if client_factory is not None:
+            written = read_batches(spark, out, now.schema).filter(F.col("batch_id") == batch_id)
+            write_key_values_with(totals.hash_rows(written), client_factory)
+
+    run_available(sums.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
+    schema = "period string, orders bigint, amount decimal(18,2), successes bigint, total_latency_ms bigint, batch_id bigint"
+    return read_batches(spark, out, schema).select("batch_id", "period", "orders", "amount", "successes", "total_latency_ms")
+
+
 def cumulative_top_provinces(spark: SparkSession, facts: DataFrame, root: str, n: int = 10) -> DataFrame:
     """The top-``n`` ranking over all orders so far, rewritten after every batch.
 
@@ -213,8 +258,6 @@ def batch_offset_ranges(spark: SparkSession, messages: DataFrame, root: str, ded
             F.max("offset").alias("last_offset"),
             F.count(F.lit(1)).alias("messages"),
         )
-        from chargepulse.sinks.tables import write_batches
-
         write_batches(ranges.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), out)
 
     run_available(m.writeStream.foreachBatch(record), f"{root}/checkpoint")
@@ -231,7 +274,6 @@ def landed_file_counts(spark: SparkSession, lines: DataFrame, dim: DataFrame, ro
     """
     from chargepulse.operators.facts import line_facts
     from chargepulse.operators.validate import LINE_KEY, classify, quarantine
-    from chargepulse.sinks.tables import write_batches
     from chargepulse.sources.logs import prepare_log_lines
 
     def process(batch: DataFrame, batch_id: int) -> None:

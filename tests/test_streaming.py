@@ -3,11 +3,14 @@
 import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from chargepulse.plans import queries, streams
 from chargepulse.schemas import MESSAGE_SCHEMA
 from chargepulse.session import fresh_dir
+from chargepulse.sinks.jdbc import JdbcKpiWriter
 from chargepulse.sources.province import load_province_dim
 from chargepulse.sources.streams import capture_stream
 from chargepulse.streaming import jobs
@@ -120,7 +123,6 @@ def test_sessions_with_a_lateness_limit_close_in_append_mode(spark):
 
 
 def test_main_job_stores_agree_with_the_batch_jobs(spark, small_dir):
-    from chargepulse.plans import queries, streams
     from chargepulse.sources.tables import read_table, table_path
 
     stream = capture_stream(spark, table_path(small_dir, "recharge_messages"))
@@ -164,3 +166,44 @@ def test_hour_counters_are_refreshed_per_batch_and_replay_safe(spark):
                 k, fld, v = json.loads(line)
                 last[k] = v
     assert last == {"2026030110": "7", "2026030111": "1"}
+
+
+def test_delay_profile_is_exact_for_small_partitions(spark, small_dir):
+    delays = {}
+    known = queries.recharge_facts(spark, small_dir).select("topic", "partition", "offset", "request_ts")
+    arrived = spark.read.parquet(os.path.join(small_dir, "recharge_messages.parquet")).select("topic", "partition", "offset", "msg_ts").distinct()
+    delay = F.unix_millis("msg_ts") - F.unix_millis("request_ts")
+    for t, p, d in known.join(arrived, ["topic", "partition", "offset"]).select("topic", "partition", delay).collect():
+        delays.setdefault((t, p), []).append(d)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in streams.stream_late_lateness_profile(spark, small_dir).collect()}
+    assert got.keys() == delays.keys()
+    for key, (n, *quantiles, largest) in got.items():
+        d = sorted(delays[key])
+        assert (n, largest) == (len(d), d[-1])
+        for percent, value in zip((50, 95, 99), quantiles, strict=True):
+            at = -(-percent * n // 100) - 1
+            slack = n // 1000
+            assert d[max(0, at - slack)] <= value <= d[min(n - 1, at + slack)]
+
+
+def test_main_job_fills_sql_tables_once_per_batch(spark):
+    import uuid
+
+    dim = load_province_dim(golden.province_lines(spark))
+    writer = JdbcKpiWriter(spark, f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true")
+    job = KpiStreamJob(spark, fresh_dir(spark, "t-sql"), dim, jdbc=writer)
+    b0 = spark.createDataFrame([("t", 0, 0, T0, _notice("202603011000000001001"))], MESSAGE_SCHEMA)
+    b1 = spark.createDataFrame([("t", 0, 1, T0, _notice("202603011010000001002", ok=False))], MESSAGE_SCHEMA)
+    for batch, number in ((b0, 0), (b1, 1), (b1, 1)):
+        job.process_batch(batch, number)
+    assert sorted(tuple(r)[:3] for r in writer.read("hourly_revenue").collect()) == [(0, "2026030110", 1), (1, "2026030110", 1)]
+    assert sorted(tuple(r) for r in writer.read("failures").select("batch_id", "failures").collect()) == [(0, 0), (1, 1)]
+    assert writer.read("top_provinces").count() == 2
+
+
+def test_request_key_totals_add_to_stored_ones_after_each_batch(spark):
+    path = _land(spark, [[(0, T0, _notice("202603011000000001001"))], [(1, T0, _notice("202603011000000001002"))]])
+    # Made-up totals of an earlier run for the same request key.
+    prior = spark.createDataFrame([("202603011000000001", 5, Decimal("1.50"), 4, 7)], "period string, orders bigint, amount decimal(38,14), successes bigint, total_latency_ms bigint")
+    out = jobs.request_key_totals(spark, _facts_stream(spark, path), prior, fresh_dir(spark, "t-keys"))
+    assert sorted((r["batch_id"], r["orders"], r["amount"]) for r in out.collect()) == [(0, 6, Decimal("11.50")), (1, 7, Decimal("21.50"))]
