@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargepulse.operators import approx, kpis, models, offsets, quality, reports, totals
-from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS
-from chargepulse.operators.validate import MESSAGE_KEY, classify_messages, quarantine_messages
+from chargepulse.operators import accounts, approx, kpis, models, offsets, quality, reports, settlement, totals
+from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS, project_facts
+from chargepulse.operators.validate import LINE_KEY, MESSAGE_KEY, VALID, classify, classify_messages, quarantine, quarantine_messages
 from chargepulse.plans import batches
 from chargepulse.plans.inputs import facts, messages, province_dim
-from chargepulse.session import fresh_dir, use_utc
+from chargepulse.session import fresh_dir, materialize, use_utc
 from chargepulse.sinks.tables import KeyedTable, ParquetKeyValueStore, read_batches, write_batches
 from chargepulse.sources.logs import prepare_log_lines
 from chargepulse.sources.province import dimension_conflicts as _conflicts
@@ -202,6 +202,20 @@ def unmatched_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_province_codes(f, province_dim(spark, data_dir))
 
 
+def failed_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed recharges that the customer makes good within a day, per result code."""
+    return accounts.failure_recovery(facts(spark, data_dir, ["account_no", "result_code", "request_ts", "is_success"]))
+
+
+def account_retention_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.retention_by_week(facts(spark, data_dir, ["account_no", "request_ts", "is_success"]))
+
+
+def channel_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["msg_ts", "request_id", "request_ts", "channel_code", "is_success", "fee"]
+    return settlement.channel_settlement(facts(spark, data_dir, cols))
+
+
 def approx_top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     hh = approx.heavy_hitters(facts(spark, data_dir, ["province"]), "province", 10)
     return hh.select("rank", "province", F.col("estimate").alias("orders_estimate"))
@@ -260,6 +274,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(read_table(spark, data_dir, "offset_commits"), messages(spark, data_dir))
 
 
+def processing_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offsets.processing_delays(read_table(spark, data_dir, "offset_commits"), messages(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.offset_gaps(messages(spark, data_dir))
 
@@ -300,6 +318,20 @@ def landed_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/hourly_revenue")
 
 
+def backfill_missing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue with the orders that only the landed log files hold.
+
+    Both sides are decoded once; the missing orders and the invalid lines are kept as tables.
+    """
+    known = materialize(facts(spark, data_dir, ["request_id", "hour_key", "fee"]), "topic-orders")
+    lines = prepare_log_lines(read_table(spark, data_dir, "log_files"))
+    checked = materialize(classify(lines, F.col("text"), LINE_KEY), "landed-lines")
+    materialize(quarantine(checked, LINE_KEY, []), "landed-quarantine")
+    landed = project_facts(checked.filter(F.col("status") == VALID), LINE_KEY)
+    missing = materialize(settlement.missing_orders(landed, known), "missing-orders")
+    return settlement.restated_revenue(known, missing)
+
+
 def log_replay_publish(spark: SparkSession, data_dir: str, topic: str = "recharge-notify") -> DataFrame:
     """Publish every landed line as a keyless message; returns the messages read back."""
     from chargepulse.sinks.topic import publish_to_folder, replay_messages

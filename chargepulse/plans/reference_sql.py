@@ -12,6 +12,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 PRELUDE = "facts_prelude"
+SOURCES = ("log_source", "topic_and_log_source")
 
 
 SOURCE_MARK = "-- source: "
@@ -40,4 +41,4 @@ def reference_sql(name: str, sql_dir: Path = SQL_DIR) -> str:
 
 def reference_names(sql_dir: Path = SQL_DIR) -> list[str]:
     """Jobs that have reference SQL in ``sql_dir``."""
-    return sorted(p.stem for p in sql_dir.glob("*.sql") if p.stem not in (PRELUDE, "log_source"))
+    return sorted(p.stem for p in sql_dir.glob("*.sql") if p.stem not in (PRELUDE, *SOURCES))
