@@ -116,4 +116,4 @@ def line_facts(prepared_lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Facts of prepared log lines (``file_path, line_no, text``), one per line."""
     classified = classify(prepared_lines, F.col("text"), LINE_KEY)
     valid = classified.filter(F.col("status") == F.lit(VALID))
-    return attach_province(project_facts(valid, LINE_KEY), dim)
+    return attach_province(project_facts(valid, LINE_KEY).distinct(), dim)

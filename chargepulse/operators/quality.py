@@ -14,8 +14,11 @@ from chargepulse.schemas import MONEY
 
 
 def duplicate_message_rows(messages: DataFrame) -> DataFrame:
-    """(topic, partition, offset) keys held by more than one row, and whether the rows agree."""
-    per_key = messages.groupBy(*MESSAGE_KEY).agg(
+    """(topic, partition, offset) keys held by more than one row, and whether the rows agree.
+
+    Values are compared by their SHA-256 digests, which keeps raw values out of the shuffle.
+    """
+    per_key = messages.withColumn("value", F.sha2("value", 256)).groupBy(*MESSAGE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count("value").alias("nv"),
         F.min("value").alias("v_lo"),
@@ -30,10 +33,10 @@ def duplicate_message_rows(messages: DataFrame) -> DataFrame:
 
 
 def notice_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages that are completion notices, valid or not, with their request id."""
+    """Messages that are completion notices, valid or not: request id and digest of the value."""
     classified = classify_messages(messages)
     notices = classified.filter(F.col("parsed") & is_notice_service(F.col("service_name")))
-    return notices.select(*MESSAGE_KEY, "msg_ts", "value", "request_id")
+    return notices.select(*MESSAGE_KEY, "msg_ts", F.sha2("value", 256).alias("value"), "request_id")
 
 
 def duplicate_request_ids(messages: DataFrame) -> DataFrame:

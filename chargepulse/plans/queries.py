@@ -296,9 +296,6 @@ def landed_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lines are decoded once and kept in memory for both outputs.
     """
-    from chargepulse.operators.facts import attach_province, project_facts
-    from chargepulse.operators.validate import LINE_KEY, VALID, classify, quarantine
-
     use_utc(spark)
     lines = prepare_log_lines(read_table(spark, data_dir, "log_files"))
     root = fresh_dir(spark, "landed-logs")
@@ -306,7 +303,7 @@ def landed_log_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         quarantine(classified, LINE_KEY, []).write.mode("overwrite").parquet(f"{root}/quarantine")
         valid = classified.filter(F.col("status") == F.lit(VALID))
-        f = attach_province(project_facts(valid, LINE_KEY), province_dim(spark, data_dir))
+        f = project_facts(valid, LINE_KEY).select(*LINE_KEY, "hour_key", "fee", "is_success").distinct()
         out = f.groupBy("hour_key").agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum("fee"), F.lit(0)).cast("decimal(18,2)").alias("amount"),

@@ -7,12 +7,14 @@ trigger.  Each job works below a fresh folder of the checkpoint root.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargepulse.operators.validate import MESSAGE_KEY
 from chargepulse.plans.inputs import province_dim
 from chargepulse.session import fresh_dir, use_utc
+from chargepulse.sinks.jdbc import JdbcKpiWriter
 from chargepulse.sinks.tables import ParquetKeyValueStore
 from chargepulse.sources.streams import capture_stream
 from chargepulse.sources.tables import read_table, table_path
@@ -86,12 +88,41 @@ def run_kpi_stream(
     replayed capture, keeping the keys in streaming state; a Kafka source
     never repeats an offset, so pass False there.  ``stores`` are the outputs of
     :class:`KpiStreamJob` beside its tables: ``jdbc``, ``kv_client_factory`` and
-    ``prior_kv``, the totals that earlier runs left.
+    ``prior_kv``, the totals that earlier runs left; ``outputs`` names the tables to write.
     """
     use_utc(spark)
     job = KpiStreamJob(spark, root, static_dim(spark, data_dir), **stores)
-    source = messages.dropDuplicates(MESSAGE_KEY) if dedupe_copies else messages
-    return job, job.run(source, trigger)
+    return job, job.run(messages, trigger, dedupe_copies=dedupe_copies)
+
+
+def rank_live(spark: SparkSession, messages: DataFrame, data_dir: str, root: str, url: str) -> DataFrame:
+    """The ten busiest provinces of every micro-batch, appended to the SQL table at ``url``.
+
+    Invalid notices are quarantined and the next offset of each partition is saved
+    after each batch.  Returns the SQL table.
+    """
+    writer = JdbcKpiWriter(spark, url)
+    job, _ = run_kpi_stream(spark, messages, data_dir, root, jdbc=writer, outputs=("quarantine", "top_provinces", "progress"))
+    job.dim.unpersist()
+    return writer.read("top_provinces")
+
+
+def run_strictly(spark: SparkSession, messages: DataFrame, data_dir: str, root: str) -> DataFrame:
+    """Run the main job until the first micro-batch with an invalid message.
+
+    Returns the messages to mend, why each is invalid, and the offset at which its
+    partition resumes; no rows if the whole input was valid.  Other failures are raised.
+    """
+    use_utc(spark)
+    job = KpiStreamJob(spark, root, static_dim(spark, data_dir), strict=True)
+    try:
+        job.run(messages, dedupe_copies=True)
+    except StreamingQueryException:
+        if job.invalid_messages().isEmpty():
+            raise
+    finally:
+        job.dim.unpersist()
+    return job.invalid_messages().select("batch_id", *MESSAGE_KEY, "reject_reason", "restart_offset")
 
 
 def finish_kpi_stores(spark: SparkSession, job: KpiStreamJob, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ def clean_line(line):
 
 
 def prepare_log_lines(lines: DataFrame) -> DataFrame:
-    """Distinct ``(file_path, line_no)`` rows with their cleaned text as ``text``.
+    """``file_path``, ``line_no`` and the cleaned text of each line as ``text``.
 
     Empty lines and comment lines (starting with ``#`` after clean-up) are
-    dropped without rejection; every other line is one message value.
+    dropped without rejection; every other line is one message value.  Copies of
+    a line stay: jobs remove them after decoding, when the rows are narrow.
     """
     cleaned = lines.select("file_path", "line_no", clean_line(F.col("line")).alias("text"))
-    kept = cleaned.filter((F.length("text") > 0) & ~F.col("text").startswith("#"))
-    return kept.dropDuplicates(["file_path", "line_no"])
+    return cleaned.filter((F.length("text") > 0) & ~F.col("text").startswith("#"))

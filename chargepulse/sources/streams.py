@@ -87,23 +87,23 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def assign_offsets_from_commits(latest: DataFrame, group_id: str, max_partitions: int = 100_000) -> dict[str, dict[int, int]]:
+def resuming_kafka_options(bootstrap_servers: str, topics: list[str], latest: DataFrame, group_id: str, **options) -> dict[str, str]:
+    """Options to start a group on live topics: from its saved offsets, or all of ``topics`` on its first run.
+
+    ``latest`` is the output of ``operators.offsets.latest_commits``; ``options`` are those of :func:`kafka_options`.
+    """
+    saved = assign_offsets_from_commits(latest, group_id)
+    return kafka_options(bootstrap_servers, topics, assign_offsets=saved, group_id=group_id, **options)
+
+
+def assign_offsets_from_commits(latest: DataFrame, group_id: str) -> dict[str, dict[int, int]]:
     """``{topic: {partition: next_offset}}`` of a group's latest commits, for ``kafka_options``.
 
     ``latest`` is the output of ``operators.offsets.latest_commits``; it has
-    one row per committed partition, so at most ``max_partitions`` rows are
-    brought to the driver (more raise an error instead of truncating).
+    one row per committed partition, which the driver hands to the source anyway.
     Topic names are kept whole, hyphens included.
     """
-    rows = (
-        latest.filter(F.col("group_id") == group_id)
-        .select("topic", "partition", "until_offset")
-        .limit(max_partitions + 1)
-        .collect()
-    )
-    if len(rows) > max_partitions:
-        raise ValueError(f"group {group_id} has more than {max_partitions} committed partitions")
     out: dict[str, dict[int, int]] = {}
-    for r in rows:
+    for r in latest.filter(F.col("group_id") == group_id).select("topic", "partition", "until_offset").collect():
         out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["until_offset"])
     return out
