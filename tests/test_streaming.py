@@ -207,3 +207,27 @@ def test_request_key_totals_add_to_stored_ones_after_each_batch(spark):
     prior = spark.createDataFrame([("202603011000000001", 5, Decimal("1.50"), 4, 7)], "period string, orders bigint, amount decimal(38,14), successes bigint, total_latency_ms bigint")
     out = jobs.request_key_totals(spark, _facts_stream(spark, path), prior, fresh_dir(spark, "t-keys"))
     assert sorted((r["batch_id"], r["orders"], r["amount"]) for r in out.collect()) == [(0, 6, Decimal("11.50")), (1, 7, Decimal("21.50"))]
+
+
+def test_strict_run_stops_at_the_first_batch_with_an_invalid_message(spark, small_dir):
+    good = [(0, T0, _notice("202603011000000001001"))]
+    # The second batch holds a message that was cut off on purpose.
+    bad = [(1, T0, _notice("202603011000000001002")), (2, T0, b'{"serviceName":')]
+    later = [(3, T0, _notice("202603011000000001003"))]
+    stream = capture_stream(spark, _land(spark, [good, bad, later]), max_files_per_trigger=1)
+    root = fresh_dir(spark, "t-strict")
+    report = streams.run_strictly(spark, stream, small_dir, root)
+    assert [tuple(r) for r in report.collect()] == [(1, "t", 0, 2, "malformed_json", 1)]
+    job = KpiStreamJob(spark, root, load_province_dim(golden.province_lines(spark)))
+    assert [r["batch_id"] for r in job.read("hourly_revenue").collect()] == [0]
+    assert [r["until_offset"] for r in job.progress("g").collect()] == [1]
+
+
+def test_live_ranking_appends_every_batch(spark, small_dir):
+    import uuid
+
+    batches = [[(0, T0, _notice("202603011000000001001", code="?"))], [(1, T0, b"{}"), (2, T0, _notice("202603011000000001002", code="?", ok=False))]]
+    stream = capture_stream(spark, _land(spark, batches), max_files_per_trigger=1)
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    table = streams.rank_live(spark, stream, small_dir, fresh_dir(spark, "t-rank"), url)
+    assert sorted(tuple(r) for r in table.collect()) == [(0, 1, "UNKNOWN", 1, 1.0), (1, 1, "UNKNOWN", 1, 0.0)]
