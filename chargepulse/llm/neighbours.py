@@ -2,8 +2,10 @@
 
 ``build_graph`` links every vector with its nearest ones by NN-descent: a rough graph
 comes from comparing blocks along random directions, and is then refined by joins:
-two vectors that share a neighbour are likely neighbours themselves.  ``search``
-walks that graph greedily for all queries at once, a join for each step.
+two vectors that share a neighbour are likely neighbours themselves.  It is refined
+until few edges change, however many rounds a table needs.  The search walks that
+graph greedily for all queries at once, a join for each step, until no query has an
+unvisited node among its best ones.
 
 Equal vectors are one node, however many rows have them.  All steps are joins on node
 ids with lists of bounded length; nothing that grows with the table is broadcast.
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from chargepulse.session import materialize
 
 BLOCK = 512
-OFFERS = 5
+OFFERS = 8
 
 
 def _dot(a: str, b: str) -> Column:
@@ -129,27 +131,38 @@ def _refined(graph: DataFrame, packed: DataFrame, degree: int, back: int, turn:
     known = packed.join(worst.withColumnRenamed("a", "id"), "id").withColumnRenamed("id", "b")
     groups = _around(graph, back, turn).join(known, "b").groupBy("a").agg(F.collect_list(F.struct("b", "worst", "v")).alias("members"))
     offers = groups.select("members").mapInArrow(meet, "a long, b long, near float")
-    return _nearest(graph.union(offers), degree)
+    return _nearest(graph.withColumn("new", F.lit(False)).union(offers.withColumn("new", F.lit(True))), degree)
 
 
 def _nearest(edges: DataFrame, degree: int) -> DataFrame:
-    once = edges.groupBy("a", "b").agg(F.max("near").alias("near"))
-    return _top(once, "a", [F.desc("near"), F.col("b")], degree).select("a", "b", "near")
+    once = edges.groupBy("a", "b").agg(F.max("near").alias("near"), F.min("new").alias("new"))
+    return _top(once, "a", [F.desc("near"), F.col("b")], degree).select("a", "b", "near", "new")
 
 
-def build_graph(packed: DataFrame, degree: int = 20, back: int = 10, starts: int = 4, turns: int = 3) -> DataFrame:
-    """(a, b, near): the ``degree`` nearest neighbours found for every node."""
+def build_graph(packed: DataFrame, degree: int = 60, back: int = 40, starts: int = 4, settled: float = 0.05) -> DataFrame:
+    """(a, b, near): the ``degree`` nearest neighbours found for every node.
+
+    Refining ends when at most the share ``settled`` of the edges is new.  Edges are
+    only ever replaced by nearer ones, so it does end.
+    """
     first = _first_graph(packed, degree, 0)
     for turn in range(1, starts):
         first = first.union(_first_graph(packed, degree, turn))
-    graph = materialize(_nearest(first, degree), "graph")
-    for turn in range(turns):
-        graph = materialize(_refined(graph, packed, degree, back, turn), "graph")
-    return graph
+    graph = materialize(_nearest(first.withColumn("new", F.lit(True)), degree), "graph")
+    turn, changed = 0, 1.0
+    while changed > settled:
+        graph = materialize(_refined(graph.drop("new"), packed, degree, back, turn), "graph")
+        changed = graph.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0.0
+        turn += 1
+    return graph.drop("new")
+
+
+def _unvisited(best: int) -> Column:
+    return F.filter(F.slice("pool", 1, best), lambda p: ~p["seen"])
 
 
-def _walk(pool: DataFrame, near: DataFrame, packed: DataFrame, beam: int, width: int) -> DataFrame:
-    """One step for all queries: visit the ``beam`` best unvisited nodes of each pool."""
+def _walk(pool: DataFrame, near: DataFrame, packed: DataFrame, beam: int, best: int, width: int) -> DataFrame:
+    """One step for all queries: visit ``beam`` unvisited nodes among the ``best`` of each pool."""
 
     def merge(batches):
         for batch in batches:
@@ -157,7 +170,7 @@ def _walk(pool: DataFrame, near: DataFrame, packed: DataFrame, beam: int, width:
             pools, fresh = batch.column(2), batch.column(3)
             for i in range(len(batch)):
                 ids, scores, seen = (np.array(pools[i].values.field(n).to_numpy(zero_copy_only=False)) for n in ("id", "near", "seen"))
-                todo = np.flatnonzero(~seen)[:beam]
+                todo = np.flatnonzero(~seen[:best])[:beam]
                 seen[todo] = True
                 if fresh[i].is_valid and len(fresh[i]):
                     new = fresh[i].values
@@ -173,7 +186,7 @@ def _walk(pool: DataFrame, near: DataFrame, packed: DataFrame, beam: int, width:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(rows, pool_type)], ["query", "q", "pool"])
 
     pool_type = pa.list_(pa.struct([("id", pa.int64()), ("near", pa.float32()), ("seen", pa.bool_())]))
-    next_nodes = pool.select("query", F.explode(F.slice(F.filter("pool", lambda p: ~p["seen"]), 1, beam)).alias("p"))
+    next_nodes = pool.select("query", F.explode(F.slice(_unvisited(best), 1, beam)).alias("p"))
     found = next_nodes.select("query", F.col("p.id").alias("a")).join(near, "a").select("query", F.col("b").alias("id")).distinct()
     fresh = found.join(packed, "id").groupBy("query").agg(F.collect_list(F.struct("id", "v")).alias("fresh"))
     kind = "query long, q binary, pool array<struct<id:long,near:float,seen:boolean>>"
@@ -181,7 +194,7 @@ def _walk(pool: DataFrame, near: DataFrame, packed: DataFrame, beam: int, width:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, most: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-                       beam: int = 10, width: int = 60, steps: int = 3) -> DataFrame:
+                       beam: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): up to ``most`` nearest other rows of chosen rows.
 
     ``queries`` selects rows of ``vectors``; each starts its walk at its own node.
@@ -200,8 +213,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, most: int = 20, id_c
     asked = materialize(keys.join(nodes.select("key", "node"), "key").select("query_id", "node"), "queries")
     start = F.array(F.struct(F.col("id"), F.lit(1.0).cast("float").alias("near"), F.lit(False).alias("seen")))
     pool = asked.select(F.col("node").alias("id")).distinct().join(packed, "id").select(F.col("id").alias("query"), F.col("v").alias("q"), start.alias("pool"))
-    for _ in range(steps):
-        pool = _walk(pool, near, packed, beam, width)
+    while not pool.filter(F.size(_unvisited(most)) > 0).isEmpty():
+        pool = _walk(pool, near, packed, beam, most, 3 * most)
     pairs = pool.select("query", F.explode("pool.id").alias("node"))
     scored = (
         pairs.join(nodes.select("node", F.col("vector").alias("x")), "node")

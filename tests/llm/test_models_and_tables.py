@@ -60,6 +60,16 @@ def test_neighbours_against_brute_force(spark):
     assert found[1000] == want[1000]
 
 
+def test_neighbours_among_many_vectors_without_clusters(spark):
+    x = np.random.default_rng(1).normal(size=(12_000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>").repartition(8)
+    found = nearest_neighbours(table, F.col("vec_id") % 40 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    assert len(found) == 300
+    near = x[found.index] @ x.T
+    near[np.arange(300), found.index] = -np.inf
+    assert np.mean([len(f & {*np.argsort(-n)[:20]}) / 20 for f, n in zip(found, near, strict=True)]) > 0.9
+
+
 def test_neighbours_of_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.0, 2.0]), (3, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
