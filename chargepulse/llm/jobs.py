@@ -80,8 +80,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and likeness to documents that are labelled good."""
     docs = read_table(spark, data_dir, "documents")
-    good = labelled_sample(docs, read_table(spark, data_dir, "labels").filter("quality = 1"), "quality")
-    return fit_quality_rules(docs, good).score(docs)
+    good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct()
+    return fit_quality_rules(docs, docs.select("doc_id", "text").join(good, "doc_id").select("text")).score(docs)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

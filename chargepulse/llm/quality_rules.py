@@ -5,7 +5,8 @@ much likelier its words are in trusted text than in the raw corpus.  Words and
 word pairs are hashed into a fixed number of buckets; a multinomial is counted
 over all trusted and one over all raw texts.  A document's score is the mean
 log-likelihood ratio of its n-grams, so length does not matter.  It is kept if
-the score reaches a threshold that is derived once from the trusted texts.
+the score reaches a threshold.  It is derived once from trusted texts that are left
+out of the counts for it, as a text scores higher where its own words were counted.
 """
 
 from __future__ import annotations
@@ -121,21 +122,25 @@ def _has_word(data: np.ndarray, offsets: np.ndarray, bare: np.ndarray) -> np.nda
     return np.add.reduceat(bare, starts, dtype=np.int64) > 0 if len(starts) else np.zeros(0, bool)
 
 
+def _weights(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """How much likelier each bucket is in trusted text than in raw text, as a logarithm."""
+    smooth = 0.5 * max(1.0, good.sum()) / max(1.0, raw.sum())
+    return np.log((good + smooth) / (good + smooth).sum()) - np.log((raw + 0.5) / (raw + 0.5).sum())
+
+
 def fit_quality_rules(docs: DataFrame, trusted: DataFrame, text_col: str = "text", lost_share: float = 0.002, margin: float = 0.06) -> QualityRules:
     """Learn the buckets' weights from the texts of ``trusted`` and of ``docs``.
 
-    ``trusted`` should be a bounded sample: one score of each of its texts comes
-    to the driver.  The threshold lies ``margin`` below the score that all but
-    ``lost_share`` of the trusted texts reach.  Without trusted texts only the
-    statistics decide.
+    The weights count all trusted texts.  For the threshold a fifth of them is scored
+    with weights that count only the others; it lies ``margin`` below the score that
+    all but ``lost_share`` of that fifth reach.  Equal texts are in the same part.
+    Without trusted texts only the statistics decide.
     """
-    raw, good = ngram_counts(docs, text_col), ngram_counts(trusted, text_col)
-    if not good.sum():
+    apart = F.pmod(F.xxhash64(F.coalesce(text_col, F.lit(""))), F.lit(5)) == 0
+    raw, most, rest = (ngram_counts(d, text_col) for d in (docs, trusted.filter(~apart), trusted.filter(apart)))
+    if not (most + rest).sum():
         return QualityRules(np.zeros(len(raw)))
-    smooth = 0.5 * good.sum() / raw.sum() if raw.sum() else 0.5
-    weights = np.log((good + smooth) / (good + smooth).sum()) - np.log((raw + 0.5) / (raw + 0.5).sum())
-    rules = QualityRules(weights)
-    scores = rules.score(trusted.withColumn("doc_id", F.lit(0)), text_col=text_col).filter("NOT base_failed").select("score").toArrow()
-    if not len(scores):
-        return rules
-    return QualityRules(weights, float(np.quantile(scores.column(0).to_numpy(), lost_share)) - margin)
+    weights = _weights(most + rest, raw)
+    unseen = QualityRules(_weights(most, raw)).score(trusted.filter(apart).withColumn("doc_id", F.lit(0)), text_col=text_col)
+    least = unseen.filter("NOT base_failed").agg(F.percentile_approx("score", lost_share, 100_000)).first()[0]
+    return QualityRules(weights) if least is None else QualityRules(weights, least - margin)
