@@ -4,8 +4,9 @@ Two zstandard dictionaries are built: one of words that toxic texts use, one of
 ordinary words.  Each word of a document is a window of its own, set between
 fixed marks that every dictionary entry has too.  A toxic word then compresses
 to a single reference into the toxic dictionary and takes clearly more bytes
-with the ordinary one.  The thresholds of both lengths and the number of such
-windows that make a text toxic are calibrated on labelled texts.
+with the ordinary one.  Long clean texts have some such windows too, so their number
+is compared with what clean text of the same length yields.  That rate and the
+thresholds are calibrated on labelled texts.
 
 Which words are toxic is counted by the different words that precede them, not by
 documents: a passage that was copied a thousand times counts once.
@@ -13,7 +14,7 @@ documents: a passage that was copied a thousand times counts once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,15 @@ class ToxicityModel:
     full_length: int = 0
     least_saving: int = 2
     windows: int = 2
+    clean_rate: float = 0.0
+
+    def limit(self, n_words: np.ndarray) -> np.ndarray:
+        """How many toxic windows make a text of so many words toxic.
+
+        The root of a count scatters equally around any mean, so the distance from
+        the clean mean is the same at every length.
+        """
+        return (np.sqrt(self.windows - 0.5) + np.sqrt(self.clean_rate * n_words)) ** 2
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         out = []
@@ -78,7 +88,7 @@ class ToxicityModel:
         return out
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-        """``id``, the ``keep`` columns, ``toxic_windows`` and ``score`` (0 to 1) of each document.
+        """``id``, the ``keep`` columns, ``n_words``, ``toxic_windows`` and ``score`` (0 to 1).
 
         A score of 0.5 or more means toxic.  Null and empty texts have no windows
         and score 0.  Repeated rows each get a row.
@@ -89,15 +99,17 @@ class ToxicityModel:
             verdicts = _Verdicts(model)
             for batch in batches:
                 texts = batch.column(at).cast(pa.large_binary())
-                n = np.array([sum(verdicts.of(t.as_py())) for t in texts], np.int64)
-                score = n / (n + model.windows - 0.5)
-                yield pa.record_batch([*batch.columns[: len(names)], pa.array(n), pa.array(score)], [*names, "toxic_windows", "score"])
+                counts = [(len(v), sum(v)) for v in (verdicts.of(t.as_py()) for t in texts)]
+                words, n = np.array(counts, np.int64).reshape(-1, 2).T
+                score = n / (n + model.limit(words))
+                columns = [*batch.columns[: len(names)], pa.array(words), pa.array(n), pa.array(score)]
+                yield pa.record_batch(columns, [*names, "n_words", "toxic_windows", "score"])
 
         names = list(dict.fromkeys([id_col, *keep]))
         at = names.index(text_col) if text_col in names else len(names)
         head = [f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in names]
         plan = docs.select(*names, *([] if text_col in names else [F.col(text_col).alias("text to score")]))
-        return plan.mapInArrow(run, ", ".join([*head, "toxic_windows long", "score double"]))
+        return plan.mapInArrow(run, ", ".join([*head, "n_words long", "toxic_windows long", "score double"]))
 
 
 class _Verdicts(dict):
@@ -114,20 +126,16 @@ class _Verdicts(dict):
         self[word] = out
         return out
 
-    def of(self, text: bytes | None):
+    def of(self, text: bytes | None) -> list[bool]:
         if not text or not self.toxic:
-            return ()
+            return []
         if len(self) > CACHE:
             self.clear()
-        return map(self.__getitem__, text.lower().split())
+        return list(map(self.__getitem__, text.lower().split()))
 
 
-def fit_toxicity(sample: DataFrame, most_toxic: int = 2_000, most_ordinary: int = 8_000) -> ToxicityModel:
-    """Learn from ``sample`` (text, label 0 or 1), see ``labelled.labelled_sample``.
-
-    Without toxic or without ordinary examples nothing is known and every text
-    scores 0.
-    """
+def _dictionaries(sample: DataFrame, most_toxic: int, most_ordinary: int) -> ToxicityModel:
+    """Both dictionaries and the length of a toxic window; empty if nothing is known."""
     contexts = word_contexts(sample).persist()
     toxic = toxic_words(contexts, most_toxic)
     if not toxic:
@@ -138,7 +146,28 @@ def fit_toxicity(sample: DataFrame, most_toxic: int = 2_000, most_ordinary: int
     window = [MARKS[0] + w.encode() + MARKS[1] for w in toxic]
     model = ToxicityModel(*(b"".join(MARKS[0] + w.encode() + MARKS[1] for w in reversed(words)) for words in (toxic, common)))
     lengths = [len(model.compressors()[0].compress(w)) for w in window]
-    model = ToxicityModel(model.toxic, model.ordinary, int(np.quantile(lengths, 0.8, method="higher")))
-    counted = model.score(sample, "label").groupBy("toxic_windows").agg(F.sum("label"), F.count("*")).collect()
-    wrong = {k: sum(n - t if w >= k else t for w, t, n in counted) for k in (1, 2, 3)}
-    return ToxicityModel(model.toxic, model.ordinary, model.full_length, windows=min(wrong, key=lambda k: (wrong[k], abs(k - 2))))
+    return replace(model, full_length=int(np.quantile(lengths, 0.8, method="higher")))
+
+
+def fit_toxicity(sample: DataFrame, most_toxic: int = 2_000, most_ordinary: int = 8_000) -> ToxicityModel:
+    """Learn from ``sample`` (text, label 0 or 1), see ``labelled.labelled_sample``.
+
+    The dictionaries hold the words of all texts.  How often clean text hits them, and
+    how many hits are too many, is counted on a quarter of the texts with dictionaries
+    of the others, as chosen words are rare in the very texts they were chosen from.
+    Without toxic or without ordinary examples nothing is known and every text
+    scores 0.
+    """
+    model = _dictionaries(sample, most_toxic, most_ordinary)
+    if not model.toxic:
+        return model
+    apart = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(4)) == 0
+    part, unseen = _dictionaries(sample.filter(~apart), most_toxic, most_ordinary), sample.filter(apart)
+    if not part.toxic:
+        part, unseen = model, sample
+    counted = part.score(unseen, "label").groupBy("label", "n_words", "toxic_windows").count().collect()
+    label, words, hits, n = np.array(counted, np.int64).reshape(-1, 4).T
+    clean = label == 0
+    model = replace(model, clean_rate=float((hits * n)[clean].sum() / max(1, (words * n)[clean].sum())))
+    wrong = {k: n[(hits >= replace(model, windows=k).limit(words)) == clean].sum() for k in (1, 2, 3)}
+    return replace(model, windows=min(wrong, key=lambda k: (wrong[k], abs(k - 2))))

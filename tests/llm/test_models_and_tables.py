@@ -93,6 +93,21 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert held_out_accuracy(model.score(docs), labels, "toxic", fold) > 0.97
 
 
+def test_long_clean_documents_are_not_toxic(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    fold = bucket("doc_id", 5) == 0
+    model = fit_toxicity(labelled_sample(docs, labels.filter(~fold), "toxic"))
+    clean = [r.text for r in docs.join(labels.filter(fold & (F.col("toxic") == 0)), "doc_id").select("text").collect()]
+    rng, long = np.random.default_rng(0), []
+    for i in range(100):
+        words = []
+        while len(words) < 20_000:
+            words += clean[rng.integers(len(clean))].split()
+        long.append((i, " ".join(words)))
+    scores = model.score(spark.createDataFrame(long, "doc_id long, text string"))
+    assert scores.filter("score >= 0.5").count() <= 3
+
+
 def test_classifiers_on_odd_rows(spark, odd_docs, odd_rows):
     labels = spark.createDataFrame([(i, i % 2) for i in range(0, 120)] + [(None, 1), (4, None)], "doc_id long, toxic int")
     for sample in (labelled_sample(odd_docs, labels, "toxic"), labelled_sample(odd_docs, labels.limit(0), "toxic")):
