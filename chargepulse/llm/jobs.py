@@ -35,7 +35,7 @@ HOST_RULES = [
 
 #: Shares of tokens; values that are not named share the rest.
 MIX = {
-    "source": {"src0": 0.1},
+    "source": {"src0": 0.1} | {f"src{i}": 0.047 for i in range(1, 20)},
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.1},
     "topic": {"table": 0.02, "legal": 0.05},
 }

@@ -43,12 +43,16 @@ def rake(tokens: np.ndarray, codes: np.ndarray, shares: list[np.ndarray], sweeps
     return weight
 
 
-def probabilities(tokens: np.ndarray, weight: np.ndarray, keep: float) -> np.ndarray:
+def probabilities(tokens: np.ndarray, weight: np.ndarray, keep: float | None) -> np.ndarray:
     """Chance of each cell's documents, at most 1, so that ``keep`` of all tokens are expected.
 
+    Without ``keep`` it is the largest sample in which every cell has its weight.
+
     Cells too small for their weight are taken whole and the rest shares the
     remainder by weight.
     """
+    if keep is None:
+        return weight / tokens / (weight / tokens).max()
     p = np.zeros(len(tokens))
     whole = np.zeros(len(tokens), bool)
     while True:
@@ -63,7 +67,7 @@ def probabilities(tokens: np.ndarray, weight: np.ndarray, keep: float) -> np.nda
         whole |= over
 
 
-def mixed_sample(docs: DataFrame, targets: Targets, keep: float = 0.5, id_col: str = "doc_id", text_col: str = "text", seed: int = 1) -> DataFrame:
+def mixed_sample(docs: DataFrame, targets: Targets, keep: float | None = 0.5, id_col: str = "doc_id", text_col: str = "text", seed: int = 1) -> DataFrame:
     """The sampled rows of ``docs`` with ``n_tokens``, ``probability`` and ``weight``.
 
     ``targets`` gives for columns of ``docs`` the share of tokens that single values
@@ -71,7 +75,8 @@ def mixed_sample(docs: DataFrame, targets: Targets, keep: float = 0.5, id_col: s
     included, share the rest.  Tokens are runs without white space.  ``weight`` is
     what a token of the document stands for, in units of the mean: it corrects for
     cells that are too small to meet their target.  Documents without tokens are
-    left out.  Columns that already have one of the three names are replaced.
+    left out.  With ``keep`` None as much is kept as the targets allow, and all weights
+    are equal.  Columns that already have one of the three names are replaced.
     """
     names = list(targets)
     cells_of = [f"cell of {n}" for n in names]

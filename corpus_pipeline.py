@@ -18,8 +18,6 @@ from chargepulse.llm.pieces import encode_documents
 from chargepulse.session import materialize
 from chargepulse.sources.tables import read_table
 
-KEPT_TOKENS = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not call toxic."""
@@ -45,8 +43,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose tokens have the target shares of sources, languages and topics."""
-    return mixed_sample(docs.withColumn("topic", jobs.topic()), jobs.MIX, keep=KEPT_TOKENS).select(*docs.columns)
+    """The largest sample whose tokens have the target shares of sources, languages and topics."""
+    return mixed_sample(docs.withColumn("topic", jobs.topic()), jobs.MIX, keep=None).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

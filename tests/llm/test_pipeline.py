@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chargepulse.llm import jobs
 
 
 def test_pipeline_keeps_good_documents(spark, mid_dir):
@@ -22,6 +23,19 @@ def test_odd_rows_pass_all_stages(spark, odd_docs, small_dir):
     assert copies.filter("doc_id IS NULL").count() == 1
 
 
+def test_mixing_stage_returns_the_target_shares(spark, small_dir):
+    docs = spark.range(60_000).selectExpr(
+        "id doc_id", "if(id % 3 = 0, 'src0', concat('src', 1 + least(18, id % 23))) source",
+        "element_at(array('en', 'en', 'en', 'de', 'fr', 'es', 'it'), cast(1 + pmod(hash(id), 7) as int)) lang",
+        "concat(repeat('w ', 20), case pmod(hash(id, 1), 12) when 0 then 'a | b' when 1 then 'licensed to x' else 'a b c' end) text",
+    )
+    kept = corpus_pipeline.mix_sources(spark, docs, small_dir).withColumn("topic", jobs.topic()).withColumn("n", F.size(F.split("text", " ")))
+    total = kept.agg(F.sum("n")).first()[0]
+    for column, targets in jobs.MIX.items():
+        shares = {r[0]: r.n / total for r in kept.groupBy(column).agg(F.sum("n").alias("n")).collect()}
+        assert all(abs(shares[value] - share) < 0.015 for value, share in targets.items()), (column, shares)
+
+
 def test_pipeline_runs_from_end_to_end(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert out.columns == ["doc_id", "n_tokens", "ids", "lossless"]
