@@ -217,13 +217,35 @@ def test_latency_anomalies_match_a_brute_force_scan(spark, mid_dir):
     pdf["hod"] = pd.to_datetime(pdf["request_ts"]).dt.hour
     g = pdf.groupby(["province", "hod"])["latency_ms"]
     pdf["n"], pdf["mean"], pdf["sd"] = g.transform("size"), g.transform("mean"), g.transform(lambda s: s.std(ddof=0))
-    keep = (pdf["n"] >= 30) & (pdf["sd"] > 0)
+    day, every = pdf.groupby("province")["latency_ms"], pdf["latency_ms"]
+    few, fewer = pdf["n"] < 30, day.transform("size") < 30
+    pdf.loc[few, "mean"], pdf.loc[few, "sd"] = day.transform("mean"), day.transform(lambda s: s.std(ddof=0))
+    pdf.loc[few & fewer, "mean"], pdf.loc[few & fewer, "sd"] = every.mean(), every.std(ddof=0)
+    keep = pdf["sd"] > 0
     z = (pdf["latency_ms"] - pdf["mean"]) / pdf["sd"]
     expected = set(map(tuple, pdf.loc[keep & (z > 4), ["topic", "partition", "offset"]].itertuples(index=False)))
     got = {(r[0], r[1], r[2]) for r in queries.latency_anomaly_detection(spark, mid_dir).select("topic", "partition", "offset").collect()}
     assert got == expected and got
 
 
+def test_slow_orders_of_small_provinces_are_found(spark):
+    from chargepulse.operators import models
+
+    facts = spark.range(2000).selectExpr(
+        "'t' topic", "0 partition", "id offset", "if(id < 8, 'small', 'large') province", "'2026030110' hour_key",
+        "timestamp'2026-03-01 10:00:00' request_ts", "if(id = 3, 90000, 1000 + id % 100) latency_ms",
+    )
+    assert [(r.province, r.offset) for r in models.latency_anomalies(facts).collect()] == [("small", 3)]
+
+
+def test_forecast_gives_older_weeks_a_lower_weight(spark):
+    from chargepulse.operators import models
+
+    facts = spark.range(6 * 168).selectExpr("timestamp'2026-01-05 00:00:00' + make_interval(0, 0, 0, 0, id) request_ts", "id")
+    facts = facts.union(facts.filter(f"id >= {2 * 168}")).select("request_ts")
+    assert {round(r.forecast_orders, 6) for r in models.forecast_hourly_orders(facts).collect()} == {round((4 * 2 + 0.5 + 0.25) / 4.75, 6)}
+
+
 def test_province_clusters_are_reproducible(spark, small_dir):
     a = sorted((r["province"], r["cluster"]) for r in queries.province_profile_clusters(spark, small_dir).collect())
     b = sorted((r["province"], r["cluster"]) for r in queries.province_profile_clusters(spark, small_dir).collect())
