@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargepulse.llm.exact_copies import exact_copies
 from chargepulse.llm.labelled import labelled_sample
 from chargepulse.llm.license_scan import found_licenses
+from chargepulse.llm.manifest import checked_manifest
 from chargepulse.llm.mixing import mixed_sample
 from chargepulse.llm.near_duplicates import near_duplicate_groups
 from chargepulse.llm.neighbours import nearest_neighbours
@@ -17,6 +20,7 @@ from chargepulse.llm.packing import packed_sequences
 from chargepulse.llm.pieces import encode_documents
 from chargepulse.llm.quality_model import QualityModel, fit_quality_model
 from chargepulse.llm.quality_rules import fit_quality_rules
+from chargepulse.llm.resampling import resampled
 from chargepulse.llm.toxicity import ToxicityModel, fit_toxicity
 from chargepulse.llm.url_filter import judged_urls
 from chargepulse.sources.tables import read_table
@@ -127,3 +131,21 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half of the corpus, drawn to the target shares of ``MIX``."""
     docs = read_table(spark, data_dir, "documents").withColumn("topic", topic())
     return mixed_sample(docs, MIX).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "weight")
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stands for its text."""
+    return exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents up to one root, checked with a fifth of the texts in lower case."""
+    docs = read_table(spark, data_dir, "documents")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    received = F.when(bucket("doc_id", 5) == 0, lower).otherwise(F.col("text"))
+    return checked_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": received})
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark").select("text"))
