@@ -39,7 +39,8 @@ def _first_of_equals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             continue
         same = [pc.equal(c.slice(1), c.slice(0, len(rows) - 1)).to_numpy() for c in (rows["node"], rows["digest"])]
         first = np.flatnonzero(np.r_[True, ~(same[0] & same[1])])
-        merged = rows.take(first).set_column(rows.column_names.index("n"), "n", pa.array(np.add.reduceat(rows["n"].to_numpy(), first)))
+        at = rows.column_names.index("n")
+        merged = rows.take(first).set_column(at, rows.schema.field(at), pa.array(np.add.reduceat(rows["n"].to_numpy(), first)))
         *done, held = merged.slice(0, len(merged) - 1).to_batches() + merged.slice(len(merged) - 1).to_batches()
         yield from done
     if held is not None:

@@ -26,8 +26,17 @@ def test_equal_texts_match_plain_grouping(odd_docs, odd_rows, spark):
     assert _copies(spark.createDataFrame(no_ids, "doc_id long, text string")) == reference.equal_texts(no_ids)
 
 
+@pytest.fixture
+def small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("fan_in", [2, 16])
-def test_large_groups_over_many_partitions(spark, fan_in):
+def test_large_groups_over_many_partitions(spark, small_batches, fan_in):
     rows = [(i, "same  text" if i % 3 == 0 else f"text\t{i % 500}") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(21)
     assert _copies(docs, fan_in=fan_in) == reference.equal_texts(rows)
