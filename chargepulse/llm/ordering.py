@@ -16,6 +16,7 @@ def numbered(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
     A null group is a group.  Ties have any order, so ``order`` should leave none that matter.
     """
     by = [F.col(group), *order]
+    rows = materialize(rows, "unsorted-rows")  # read twice: to find the ranges, and to sort
     placed = materialize(
         rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("place", F.monotonically_increasing_id()), "sorted-rows"
     ).withColumn("range", F.shiftright("place", 33))
