@@ -49,18 +49,14 @@ def vector_nodes(vectors: DataFrame, id_col: str, vector_col: str, most: int) ->
 
 
 def _packed(nodes: DataFrame) -> DataFrame:
-    """(id, v): vectors as 16-bit floats, scaled and lengthened to unit length.
-
-    With the added component the largest inner product is also the least distance.
-    """
+    """(id, v): vectors as 16-bit floats, scaled so that the longest has length 1."""
     norm = F.sqrt(_dot("vector", "vector"))
     longest = nodes.agg(F.max(norm)).first()[0] or 1.0
 
     def run(batches):
         for batch in batches:
             if len(batch):
-                x = np.stack(batch.column(1).to_numpy(zero_copy_only=False)) / longest
-                x = np.c_[x, np.sqrt(np.maximum(0, 1 - (x * x).sum(1)))].astype(np.float16)
+                x = (np.stack(batch.column(1).to_numpy(zero_copy_only=False)) / longest).astype(np.float16)
                 yield pa.record_batch([batch.column(0), pa.array([r.tobytes() for r in x], pa.binary())], ["id", "v"])
 
     return materialize(nodes.select("id", "vector").mapInArrow(run, "id long, v binary"), "packed-vectors")
@@ -175,7 +171,6 @@ def _walk(pool: DataFrame, near: DataFrame, packed: DataFrame, beam: int, best:
                 if fresh[i].is_valid and len(fresh[i]):
                     new = fresh[i].values
                     q = np.frombuffer(batch.column(1)[i].as_buffer(), np.float16).astype(np.float32)
-                    q[-1] = 0  # with the added component it would be the distance that counts
                     more = new.field("id").to_numpy()
                     other = ~np.isin(more, ids)
                     ids = np.r_[ids, more[other]]

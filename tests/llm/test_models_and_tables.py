@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chargepulse.llm.components import connected_components
@@ -60,8 +61,11 @@ def test_neighbours_against_brute_force(spark):
     assert found[1000] == want[1000]
 
 
-def test_neighbours_among_many_vectors_without_clusters(spark):
-    x = np.random.default_rng(1).normal(size=(12_000, 64)).astype(np.float32)
+@pytest.mark.parametrize("spread", [0, 1])
+def test_neighbours_among_many_vectors_without_clusters(spark, spread):
+    """With a spread the lengths differ by a factor of a hundred and more."""
+    rng = np.random.default_rng(1)
+    x = (rng.normal(size=(12_000, 64)) * np.exp(spread * rng.normal(size=(12_000, 1)))).astype(np.float32)
     table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>").repartition(8)
     found = nearest_neighbours(table, F.col("vec_id") % 40 == 0).toPandas().groupby("query_id").vec_id.agg(set)
     assert len(found) == 300
