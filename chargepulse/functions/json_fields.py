@@ -17,12 +17,17 @@ def json_struct(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     All fields are declared as strings, so ``"50"`` and ``50`` decode alike.
     Field names match exactly, letter case included.  The text is read as the
     only element of an array: whatever follows the object, a second object
-    included, then makes it malformed, and the result is null.
+    included, then makes it malformed, and the result is null.  A bracket after the
+    object would end the array early; with another element added, there must then be two.
     """
     schema = T.StructType([T.StructField(wire, T.StringType(), True) for wire, _ in fields])
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
-    only = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 1) & text.rlike(r"^\s*\{"), e[0]))
+
+    def elements(after: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit(after)), T.ArrayType(schema), options)
+
+    whole = ~F.contains(text, F.lit("]")) | (F.size(elements(",{}]")) == 2)
+    only = F.transform(F.array(elements("]")), lambda e: F.when((F.size(e) == 1) & text.rlike(r"^\s*\{") & whole, e[0]))
     return only[0]
 
 
@@ -31,8 +36,13 @@ def _literal(text: Column, value: Column, wire: str) -> Column:
 
     The JSON reader prints a bare number with a fraction or exponent again
     through a double (``50.00`` becomes ``50.0``).  The number is then taken from
-    the text, provided that it is the same one.
+    the text, provided that it is the same one.  If the name occurs again, nested objects
+    are left out first.
     """
+    inner = F.regexp_replace(text, r"^\s*\{", "")
+    for _ in range(3):
+        inner = F.regexp_replace(inner, r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}', "0")
+    text = F.when(F.regexp_count(text, F.lit(f'"{wire}"')) > 1, inner).otherwise(text)
     written = F.regexp_extract(text, rf'"{wire}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = written.try_cast("double") == value.try_cast("double")
     return F.when(value.rlike(r"^-?[0-9][0-9]*[.E]") & same, written).otherwise(value)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargepulse.operators import accounts, approx, kpis, models, offsets, quality, reports, settlement, totals
-from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS, project_facts
+from chargepulse.operators.facts import RECHARGE_FACTS_COLUMNS, message_facts, project_facts
 from chargepulse.operators.validate import LINE_KEY, MESSAGE_KEY, VALID, classify, classify_messages, quarantine, quarantine_messages
 from chargepulse.plans import batches
 from chargepulse.plans.inputs import facts, messages, province_dim
 from chargepulse.session import fresh_dir, materialize, use_utc
+from chargepulse.sinks.running_totals import RunningTotals
 from chargepulse.sinks.tables import KeyedTable, ParquetKeyValueStore, read_batches, write_batches
 from chargepulse.sources.logs import prepare_log_lines
 from chargepulse.sources.province import dimension_conflicts as _conflicts
@@ -374,26 +375,34 @@ def merge_hourly_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current().select("hour_key", "orders", "amount", "last_batch_id")
 
 
-def accumulate_overview_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the capture's per-request-key totals to the stored ones; store absolute totals."""
-    kv = read_table(spark, data_dir, "kv_totals")
-    inc = kpis.overview(facts(spark, data_dir, ["request_key", "fee", "is_success", "latency_ms"]), "request")
-    new = totals.add_hash_totals(totals.stored_hash_totals(kv), inc)
-    store = ParquetKeyValueStore(spark, fresh_dir(spark, "kv-overview"))
-    store.write(totals.hash_rows(new))
-    return totals.stored_hash_totals(store.read()).select(
-        "period", "orders", F.col("amount").cast("decimal(18,2)").alias("amount"), "successes", "total_latency_ms"
-    )
-
-
-def accumulate_hour_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the capture's orders per hour to the stored hour counters; store absolute counters."""
-    kv = read_table(spark, data_dir, "kv_totals")
-    inc = kpis.orders_per_period(facts(spark, data_dir, ["hour_key"]), "hour")
-    new = totals.add_counters(totals.stored_counters(kv), inc)
-    store = ParquetKeyValueStore(spark, fresh_dir(spark, "kv-hours"))
-    store.write(totals.counter_rows(new))
-    return totals.stored_counters(store.read())
+def accumulate_overview_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the capture's per-request-key totals to the stored ones; store absolute totals.
+
+    The running totals lie in ``store_dir``, which later runs may name again: messages that
+    it already counts are not added twice.  Without it a new store starts from ``kv_totals``.
+    """
+    store = RunningTotals(spark, store_dir or fresh_dir(spark, "request-totals"), totals.REQUEST_SUMS)
+    captured, dim = messages(spark, data_dir), province_dim(spark, data_dir)
+    store.start(totals.stored_hash_totals(read_table(spark, data_dir, "kv_totals")))
+    columns = ["request_key", "fee", "is_success", "latency_ms"]
+    store.add_once(captured, lambda new: kpis.overview(message_facts(new, dim, columns), "request"))
+    out = ParquetKeyValueStore(spark, fresh_dir(spark, "kv-overview"))
+    out.write(totals.hash_rows(totals.rounded(store.current())))
+    return totals.rounded(totals.stored_hash_totals(out.read()))
+
+
+def accumulate_hour_counters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the capture's orders per hour to the stored hour counters; store absolute counters.
+
+    ``store_dir`` is as in :func:`accumulate_overview_totals`.
+    """
+    store = RunningTotals(spark, store_dir or fresh_dir(spark, "hour-totals"), totals.HOUR_SUMS)
+    captured, dim = messages(spark, data_dir), province_dim(spark, data_dir)
+    store.start(totals.stored_counters(read_table(spark, data_dir, "kv_totals")))
+    store.add_once(captured, lambda new: kpis.orders_per_period(message_facts(new, dim, ["hour_key"]), "hour"))
+    out = ParquetKeyValueStore(spark, fresh_dir(spark, "kv-hours"))
+    out.write(totals.counter_rows(store.current()))
+    return totals.stored_counters(out.read())
 
 
 def jdbc_kpi_export(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:

@@ -15,12 +15,10 @@ from chargepulse.operators.validate import MESSAGE_KEY
 from chargepulse.plans.inputs import province_dim
 from chargepulse.session import fresh_dir, use_utc
 from chargepulse.sinks.jdbc import JdbcKpiWriter
-from chargepulse.sinks.tables import ParquetKeyValueStore
 from chargepulse.sources.streams import capture_stream
 from chargepulse.sources.tables import read_table, table_path
 from chargepulse.streaming import jobs
 from chargepulse.streaming.kpi_job import KpiStreamJob
-from chargepulse.operators import totals
 
 
 def static_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,21 +123,11 @@ def run_strictly(spark: SparkSession, messages: DataFrame, data_dir: str, root:
     return job.invalid_messages().select("batch_id", *MESSAGE_KEY, "reject_reason", "restart_offset")
 
 
-def finish_kpi_stores(spark: SparkSession, job: KpiStreamJob, data_dir: str) -> DataFrame:
-    """Write the absolute key-value totals after a run and return the per-request-key store."""
-    kv = read_table(spark, data_dir, "kv_totals")
-    store = ParquetKeyValueStore(spark, job.path("kv_store"))
-    rows = totals.hash_rows(job.overview_totals(kv)).unionByName(totals.counter_rows(job.hour_counters(kv)))
-    store.write(rows)
-    return totals.stored_hash_totals(store.read()).select(
-        "period", "orders", F.col("amount").cast("decimal(18,2)").alias("amount"), "successes", "total_latency_ms"
-    )
-
-
 def recharge_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over the whole capture; returns the per-request-key totals store."""
     use_utc(spark)
     stream = capture_stream(spark, table_path(data_dir, "recharge_messages"))
-    job, _ = run_kpi_stream(spark, stream, data_dir, fresh_dir(spark, "kpi-stream"))
+    kv = read_table(spark, data_dir, "kv_totals")
+    job, _ = run_kpi_stream(spark, stream, data_dir, fresh_dir(spark, "kpi-stream"), prior_kv=kv)
     job.dim.unpersist()
-    return finish_kpi_stores(spark, job, data_dir)
+    return job.request_totals()

@@ -143,7 +143,7 @@ def test_main_job_stores_agree_with_the_batch_jobs(spark, small_dir):
     assert quarantined == queries.quarantine_invalid_records(spark, small_dir).count()
 
 
-def test_hour_counters_are_refreshed_per_batch_and_replay_safe(spark):
+def test_totals_are_set_per_batch_and_replay_safe(spark):
     import json
 
     from tests.test_connectors import FileClient
@@ -164,8 +164,11 @@ def test_hour_counters_are_refreshed_per_batch_and_replay_safe(spark):
         with open(os.path.join(folder, name)) as f:
             for line in f:
                 k, fld, v = json.loads(line)
-                last[k] = v
-    assert last == {"2026030110": "7", "2026030111": "1"}
+                last[k, fld] = v
+    assert {k: v for (k, fld), v in last.items() if fld is None} == {"2026030110": "7", "2026030111": "1"}
+    assert {k: v for (k, fld), v in last.items() if fld == "count"} == {
+        k: "1" for k in ("202603011000000001", "202603011010000001", "202603011100000001")
+    }
 
 
 def test_delay_profile_is_exact_for_small_partitions(spark, small_dir):
