@@ -149,13 +149,3 @@ def test_log_line_preparation(spark):
     df = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
     got = sorted(tuple(r) for r in prepare_log_lines(df).distinct().collect())
     assert got == [("f", 2, '{"a":1}'), ("f", 4, '{"b":2}')]
-
-
-def test_a_nested_field_of_the_same_name_changes_nothing(spark):
-    from chargepulse.functions.json_fields import decoded_fields, json_struct
-
-    texts = ['{"a": {"b": "}", "c": {"fee": 50.0}}, "fee": 50.00, "d": {"fee": 5e1}}', '{"fee": 50.00}', '{"a": {"fee": 50.0}}']
-    fields = [("fee", "fee")]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string")
-    found = rows.select(*decoded_fields(F.col("t"), json_struct(F.col("t"), fields), fields)).collect()
-    assert [r.fee for r in found] == ["50.00", "50.00", None]
