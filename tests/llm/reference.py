@@ -56,6 +56,27 @@ def phrase_places(text):
     return len(w), len(found), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in found}))
 
 
+def notice_labels(text, notices, least, shift):
+    """(labels, best share) from trying every start, every shift and every cut of each notice."""
+    w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text or ""))
+    found = []
+    for notice, label in notices.items():
+        t = notice.split()
+        placed = {}
+        for start in range(-len(t), len(w) + 1):
+            twos = [j for j in range(len(t) - 1) if start + j >= 0 and w[start + j : start + j + 2] == t[j : j + 2]]
+            placed[start] = {j + k for j in twos for k in (0, 1)}
+        for start in filter(placed.get, placed):
+            share = max(
+                sum(j < cut for j in placed[start]) + sum(j >= cut for j in placed.get(start + moved, ())) - max(moved, 0)
+                for moved in range(-shift, shift + 1)
+                for cut in range(len(t) + 1)
+            ) / len(t)
+            found.append((start, share, label))
+    kept = [(share, label) for start, share, label in found if share >= least and share == max(s for at, s, _ in found if abs(at - start) <= shift)]
+    return {label for _, label in kept}, max((share for share, _ in kept), default=0.0)
+
+
 def judged(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host, path = re.match("([^/?#]*)([^?#]*)", rest, re.S).groups()
