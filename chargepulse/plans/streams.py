@@ -18,6 +18,7 @@ from chargepulse.sinks.jdbc import JdbcKpiWriter
 from chargepulse.sources.streams import capture_stream
 from chargepulse.sources.tables import read_table, table_path
 from chargepulse.streaming import jobs
+from chargepulse.streaming.alerts import failure_alerts
 from chargepulse.streaming.kpi_job import KpiStreamJob
 
 
@@ -28,13 +29,13 @@ def static_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim
 
 
-def _run_on_capture(spark: SparkSession, data_dir: str, job, name: str) -> DataFrame:
+def _run_on_capture(spark: SparkSession, data_dir: str, job, name: str, dedupe_copies: bool = True) -> DataFrame:
     """Run ``job(spark, facts_stream, root)`` over the capture; release the lookup afterwards."""
     use_utc(spark)
     dim = static_dim(spark, data_dir)
     try:
         stream = capture_stream(spark, table_path(data_dir, "recharge_messages"))
-        return job(spark, jobs.stream_facts(stream, dim), fresh_dir(spark, name))
+        return job(spark, jobs.stream_facts(stream, dim, dedupe_copies), fresh_dir(spark, name))
     finally:
         dim.unpersist()
 
@@ -71,6 +72,11 @@ def stream_late_lateness_profile(spark: SparkSession, data_dir: str) -> DataFram
     return _run_on_capture(spark, data_dir, jobs.arrival_delays, "arrival-delays")
 
 
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of five or more failed orders per province; the job itself counts copies once."""
+    return _run_on_capture(spark, data_dir, failure_alerts, "failure-alerts", dedupe_copies=False)
+
+
 def run_kpi_stream(
     spark: SparkSession,
     messages: DataFrame,
