@@ -16,6 +16,9 @@ from chargepulse.streaming.outputs import ChangeLog, run_available
 
 OPENS_AT = 5
 ORDER_KEY = ["msg_ts", "topic", "partition", "offset"]
+MINUTES = """province string, minute timestamp, pieces array<struct<piece: bigint, failures: bigint,
+    first: struct<msg_ts: timestamp, topic: string, partition: int, offset: bigint>,
+    early: array<timestamp>, closed_at: timestamp>>, updated bigint, batch_id bigint"""
 
 
 def run_pieces(minutes: DataFrame, opens_at: int = OPENS_AT) -> DataFrame:
@@ -72,7 +75,7 @@ def failure_alerts(spark: SparkSession, facts: DataFrame, root: str, opens_at: i
     orders = facts.groupBy("province", F.date_trunc("minute", "msg_ts").alias("minute")).agg(
         F.collect_set(F.struct(*ORDER_KEY, "is_success")).alias("orders")
     )
-    log = ChangeLog(spark, f"{root}/minutes", ["province", "minute"])
+    log = ChangeLog(spark, f"{root}/minutes", ["province", "minute"], MINUTES)
 
     def report(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(int(batch_id)).cast("bigint")

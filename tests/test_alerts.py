@@ -68,3 +68,11 @@ def test_an_alert_is_reported_before_its_run_ends(spark):
     failure_alerts(spark, _stream(spark, [made[:4], made[4:6], made[6:]]), root)
     reports = spark.read.parquet(f"{root}/alerts").select("batch_id", "opened_at", "closed_at", "failures").orderBy("batch_id").collect()
     assert [tuple(r) for r in reports] == [(1, made[4][4], None, 6), (2, made[4][4], made[8][4], 8)]
+
+
+def test_batches_without_orders_give_no_alerts(spark):
+    made = [("a", "t", 0, i, T0, 0) for i in range(6)]
+    late = _stream(spark, [made[:2], made[2:]]).filter("offset >= 2")
+    assert _rows(failure_alerts(spark, late, fresh_dir(spark, "t-alerts"))) == []
+    none = _stream(spark, [made]).filter("offset > 9")
+    assert _rows(failure_alerts(spark, none, fresh_dir(spark, "t-alerts"))) == []
