@@ -23,11 +23,9 @@ def json_struct(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     schema = T.StructType([T.StructField(wire, T.StringType(), True) for wire, _ in fields])
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    def elements(after: str) -> Column:
-        return F.from_json(F.concat(F.lit("["), text, F.lit(after)), T.ArrayType(schema), options)
-
-    whole = ~F.contains(text, F.lit("]")) | (F.size(elements(",{}]")) == 2)
-    only = F.transform(F.array(elements("]")), lambda e: F.when((F.size(e) == 1) & text.rlike(r"^\s*\{") & whole, e[0]))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    whole = ~F.contains(text, F.lit("]")) | (F.json_array_length(F.concat(F.lit("["), text, F.lit(",{}]"))) == 2)
+    only = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 1) & text.rlike(r"^\s*\{") & whole, e[0]))
     return only[0]
 
 
