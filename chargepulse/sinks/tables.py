@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargepulse.session import materialize
+
 
 def write_batches(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Write rows partitioned by ``batch_col``, replacing only the batches present.
@@ -22,6 +24,11 @@ def write_batches(df: DataFrame, path: str, batch_col: str = "batch_id") -> None
     )
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id") -> None:
+    """Write the rows of one batch into the table of :func:`write_batches`, replacing what it held of that batch."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{batch_col}={int(batch_id)}")
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table written by :func:`write_batches`."""
     reader = spark.read
@@ -71,6 +78,7 @@ class KeyedTable:
         one by one in batch order: sums add up and ``last_<batch_col>``
         records the latest batch that touched a key.
         """
+        increments = materialize(increments, "merged-increments")  # read several times below
         log = self.merged_batches()
         if log is not None:
             increments = increments.join(log.select(self.batch_col), self.batch_col, "left_anti")

@@ -68,3 +68,18 @@ def test_jdbc_export_counts_match_batch_rows(spark, small_dir):
     ):
         for b, n in job(spark, small_dir).groupBy("batch_id").count().collect():
             assert counts[(b, name)] == n
+
+
+def test_merge_computes_its_increments_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(orders):
+        seen.add(1)
+        return orders
+
+    rows = _rows(spark, [(1, "h1", 2, 1), (2, "h1", 3, 1), (2, "h2", 1, 1)])
+    rows = rows.withColumn("orders", F.udf(counted, "long")("orders"))
+    table = KeyedTable(spark, fresh_dir(spark, "t-once"), ["hour_key"], ["orders"])
+    table.merge(rows)
+    assert seen.value == 3
+    assert {r.hour_key: r.orders for r in table.current().collect()} == {"h1": 5, "h2": 1}
