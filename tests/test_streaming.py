@@ -234,3 +234,29 @@ def test_live_ranking_appends_every_batch(spark, small_dir):
     url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
     table = streams.rank_live(spark, stream, small_dir, fresh_dir(spark, "t-rank"), url)
     assert sorted(tuple(r) for r in table.collect()) == [(0, 1, "UNKNOWN", 1, 1.0), (1, 1, "UNKNOWN", 1, 0.0)]
+
+
+def test_offset_ranges_of_an_ordered_source_keep_no_state(spark):
+    """Copies of a message come in one batch; they count once there."""
+    wave = [(offset, T0, _notice("20260301100000000001")) for offset in (5, 5, 7)]
+    path, root = _land(spark, [wave, [(8, T0, _notice("20260301100000000003"))]]), fresh_dir(spark, "t-ranges")
+    rows = jobs.batch_offset_ranges(spark, capture_stream(spark, path, max_files_per_trigger=1), root, in_order=True).collect()
+    assert sorted(map(tuple, rows)) == [(0, "t", 0, 5, 7, 2), (1, "t", 0, 8, 8, 1)]
+    assert not os.path.exists(f"{root}/checkpoint/state")
+
+
+def test_main_job_on_an_ordered_source_keeps_no_state(spark, small_dir):
+    wave = [(offset, T0, _notice("20260301100000000001")) for offset in (5, 5, 7)]
+    path, root = _land(spark, [wave, [(8, T0, _notice("20260301100000000003"))]]), fresh_dir(spark, "t-ordered")
+    job, _ = streams.run_kpi_stream(spark, capture_stream(spark, path, max_files_per_trigger=1), small_dir, root, in_order=True)
+    assert sorted((r.batch_id, r.orders) for r in job.read("hour_increments").collect()) == [(0, 2), (1, 1)]
+    assert not os.path.exists(f"{root}/checkpoint/state")
+
+
+def test_province_lookup_of_a_stream_lies_in_few_partitions(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert streams.static_dim(spark, small_dir).rdd.getNumPartitions() < 5
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
