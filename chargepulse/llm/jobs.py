@@ -23,6 +23,7 @@ from chargepulse.llm.quality_rules import fit_quality_rules
 from chargepulse.llm.resampling import resampled
 from chargepulse.llm.toxicity import ToxicityModel, fit_toxicity
 from chargepulse.llm.url_filter import judged_urls
+from chargepulse.session import materialize
 from chargepulse.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -82,10 +83,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics and likeness to documents that are labelled good."""
+    """Text statistics and likeness to documents that are labelled good.
+
+    A large share of all ids may be labelled, so they are never sent to every executor:
+    both sides are sorted, whatever their size, and the texts that match are written once.
+    """
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct()
-    return fit_quality_rules(docs, docs.select("doc_id", "text").join(good, "doc_id").select("text")).score(docs)
+    trusted = materialize(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id").select("text"), "trusted-texts")
+    return fit_quality_rules(docs, trusted).score(docs)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chargepulse.llm import jobs
 from chargepulse.llm.components import connected_components
 from chargepulse.llm.jobs import HOST_RULES, bucket
 from chargepulse.llm.labelled import labelled_sample
@@ -142,3 +143,19 @@ def test_mixing_meets_targets(spark, odd_docs):
     assert sorted(out.collect()) == sorted(mixed_sample(docs.repartition(5), targets, keep=0.3).collect())
     assert mixed_sample(odd_docs, {"score": {"none of these": 0.5}}, keep=1.0).count() == odd_docs.filter(F.regexp_count("text", F.lit(r"\S+")) > 0).count()
     assert mixed_sample(docs.limit(0), targets).collect() == []
+
+
+def test_trusted_texts_are_joined_once(spark, tmp_path, monkeypatch):
+    """Counting and scoring read the joined texts from a table, so no pass shuffles them again."""
+    spark.createDataFrame([(i, f"a made-up text {i}") for i in range(40)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    seen = []
+
+    def fit(docs, trusted, learn=jobs.fit_quality_rules):
+        seen.append(trusted)
+        return learn(docs, trusted)
+
+    monkeypatch.setattr(jobs, "fit_quality_rules", fit)
+    assert jobs.rule_based_quality(spark, str(tmp_path)).count() == 40
+    assert seen[0].count() == 20
+    assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
