@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from chargepulse.llm.components import connected_components
 from chargepulse.llm.words import LOWER_CODES, hashed_words, mix, text_chunks, word_windows
-from chargepulse.session import materialize
+from chargepulse.session import materialize, small_batches
 
 FILTER_BITS = 23
 PARITY_BITS = 10
@@ -43,6 +43,8 @@ SEEN_SETS = 200_000
 #: Comparing with fresh leads ends when a round adds so few links to those found before.
 FEW = 0.02
 LEADS = 8
+#: The size of a set and the parts of its parities, as columns.
+Sketch = tuple[Column, list[Column]]
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -240,17 +242,18 @@ def parities(s: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _may_link(percent: int) -> Column:
-    """False if sizes or parities of the sets x and y prove that they differ too much."""
-    bits = sum((F.bit_count(F.col(f"x_{i}").bitwiseXOR(F.col(f"y_{i}"))) for i in range(LONGS)), F.lit(0))
-    both = F.col("x_n") + F.col("y_n")
-    return (100 * F.least("x_n", "y_n") >= percent * F.greatest("x_n", "y_n")) & (bits * (100 + percent) <= both * (100 - percent))
+def _may_link(x: Sketch, y: Sketch, percent: int) -> Column:
+    """False if sizes or parities of two sets prove that they differ too much."""
+    (x_n, x_parities), (y_n, y_parities) = x, y
+    bits = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(x_parities, y_parities, strict=True)), F.lit(0))
+    both = x_n + y_n
+    return (100 * F.least(x_n, y_n) >= percent * F.greatest(x_n, y_n)) & (bits * (100 + percent) <= both * (100 - percent))
 
 
-def _sketched(sets: DataFrame, mark: str, *columns: str) -> DataFrame:
-    """``sets`` as one side of :func:`_may_link`; each part of the parities is a column, which is quickest to compare."""
+def _sketched(members: DataFrame, mark: str) -> DataFrame:
+    """``members`` as the side x or y of a join; each part of the parities is a column, which is quickest to compare."""
     parts = (F.col("parities")[i].alias(f"{mark}_{i}") for i in range(LONGS))
-    return sets.select(*columns, F.col("set_key").alias(mark), F.col("n").alias(f"{mark}_n"), *parts)
+    return members.select("least", F.col("set_key").alias(mark), *(F.col(c).alias(f"{mark}_{c}") for c in ("root", "in_main", "n")), *parts)
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -260,55 +263,54 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(x) + len(y) - both)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) of set keys whose sets are similar enough."""
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, name: str) -> DataFrame:
+    """The pairs (x, y) of set keys whose sets are similar enough; only the sets of these pairs are shuffled."""
 
     def run(batches):
         for batch in batches:
             keep = [_similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent) for pair in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = materialize(pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), f"{name}-pairs")
+    used = pairs.select(F.explode(F.array("x", "y")).alias("set_key")).distinct()
+    sets = sets.join(used, "set_key", "left_semi")
     x, y = (sets.select(F.col("set_key").alias(m), F.col("shingles").alias(f"of {m}")) for m in "xy")
-    return pairs.join(x, "x").join(y, "y").select("x", "y", "of x", "of y").mapInArrow(run, "x long, y long")
+    compared = pairs.join(x, "x").join(y, "y").select("x", "y", "of x", "of y").mapInArrow(run, "x long, y long")
+    return materialize(compared, f"{name}-links")
 
 
-def _pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) of set keys that may link, each once."""
-    return pairs.distinct().join(_sketched(sets, "x"), "x").join(_sketched(sets, "y"), "y").filter(_may_link(percent)).select("x", "y")
+def _led(near: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (x, y) of members of a group and its leads, in different components, that may link.
 
+    The lead is the least member first, and in later turns a few that are drawn anew for each
+    group.  Sketches of the leads come along with the group, so a pair that they rule
+    out never becomes a row.
+    """
 
-def _late_links(pairs: DataFrame, sets: DataFrame, percent: int, name: str) -> DataFrame:
-    """The links among a few pairs, for which only their own sets are shuffled."""
-    pairs = materialize(pairs, f"{name}-pairs")
-    used = pairs.select(F.explode(F.array("x", "y")).alias("set_key"))
-    return materialize(_links(pairs, sets.join(used, "set_key", "left_semi"), percent), f"{name}-links")
-
+    def sketch(row: Column) -> Sketch:
+        return row["n"], [row["parities"][i] for i in range(LONGS)]
 
-def _unsettled(near: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Members of groups that lie in several components, with leads drawn anew for each group."""
-    named = near.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select("least", "set_key", F.coalesce("root", "set_key").alias("root"))
-    drawn = [F.min_by(F.struct("set_key", "root"), F.xxhash64("least", "set_key", F.lit(turn * LEADS + i))) for i in range(LEADS)]
-    leads = named.groupBy("least").agg(F.array_distinct(F.array(*drawn)).alias("leads"), F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b")
-    return materialize(named.join(leads, "least").select("least", "set_key", "root", "leads"), "unsettled-groups")
+    this = F.struct("set_key", "root", "n", "parities")
+    order = [F.xxhash64("least", "set_key", F.lit(turn * LEADS + i)) for i in range(LEADS)] if turn else [F.col("set_key")]
+    leads = near.groupBy("least").agg(
+        F.array_distinct(F.array(*(F.min_by(this, by) for by in order))).alias("leads"), F.min("root").alias("a"), F.max("root").alias("b")
+    )
+    fit = F.filter("leads", lambda lead: (lead["root"] != F.col("root")) & _may_link(sketch(lead), sketch(this), percent))
+    return near.join(leads.filter("a <> b"), "least").select(F.col("set_key").alias("x"), F.explode(fit["set_key"]).alias("y"))
 
 
-def _across(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across(near: DataFrame, percent: int) -> DataFrame:
     """Pairs of one group that lie in different components and may link.
 
     Such a pair has a member outside the group's commonest component, so only those
     members are joined with the rest.
     """
-    mains = near.groupBy("least", "root").agg(F.count("*").alias("n")).groupBy("least").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    members = materialize(
-        near.join(mains, "least").join(sets.select("set_key", "n", "parities"), "set_key")
-        .select("least", "set_key", "root", (F.col("root") == F.col("main")).alias("in_main"), "n", "parities"),
-        "unsettled-sets",
-    )
-    x = _sketched(members.filter("NOT in_main"), "x", "least", F.col("root").alias("x_root"))
-    y = _sketched(members, "y", "least", F.col("root").alias("y_root"), "in_main")
-    once = F.col("in_main") | (F.col("x") < F.col("y"))  # where both are outside, one order of the pair is enough
-    pairs = x.join(y, "least").filter((F.col("x_root") != F.col("y_root")) & once & _may_link(percent))
-    return pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    mains = near.groupBy("least", "root").agg(F.count("*").alias("n")).groupBy("least").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+    members = materialize(near.join(mains.filter("roots > 1"), "least").withColumn("in_main", F.col("root") == F.col("main")), "unsettled-sets")
+    x, y = _sketched(members.filter("NOT in_main"), "x"), _sketched(members, "y")
+    once = F.col("y_in_main") | (F.col("x") < F.col("y"))  # where both are outside, one order of the pair is enough
+    sketches = ((F.col(f"{m}_n"), [F.col(f"{m}_{i}") for i in range(LONGS)]) for m in "xy")
+    return x.join(y, "least").filter((F.col("x_root") != F.col("y_root")) & once & _may_link(*sketches, percent)).select("x", "y")
 
 
 def _components(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -319,24 +321,30 @@ def _components(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rounds grow with the number of members.  Only what they leave apart is compared
     in pairs.
     """
-    leads = near.filter("set_key <> least").select(F.col("least").alias("x"), F.col("set_key").alias("y"))
-    links = materialize(_links(_pairs(leads, sets, percent), sets, percent), "lead-links")
+    members = materialize(near.join(sets.select("set_key", "n", "parities"), "set_key"), "group-members")
+    links = _links(_led(members.withColumn("root", F.col("set_key")), percent, 0), sets, percent, "lead")
     found = new = links.count()
     turn = 1
     while True:
         roots = connected_components(links)
-        near = _unsettled(near.select("least", "set_key"), roots, turn)
+        named = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        named = materialize(named, "named-members")
         if new <= FEW * found:
             break
-        leads = near.select("set_key", "root", F.explode("leads").alias("lead")).filter("root <> lead.root")
-        leads = leads.select(F.least("set_key", "lead.set_key").alias("x"), F.greatest("set_key", "lead.set_key").alias("y"))
-        more = _late_links(_pairs(leads, sets, percent), sets, percent, "lead")
+        more = _links(_led(named, percent, turn), sets, percent, "lead")
         new = more.count()
         found, turn, links = found + new, turn + 1, more.union(roots.select("root", "node"))
-    more = _late_links(_across(near, sets, percent), sets, percent, "late")
+    more = _links(_across(named, percent), sets, percent, "late")
     return roots if more.isEmpty() else connected_components(more.union(roots.select("root", "node")))
 
 
+def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+    """(least, set_key) of the sets that share a signature, by the least of them."""
+    group = Window.partitionBy("signature")
+    signed = _signed(docs, words, percent, common).withColumns({"least": F.min("set_key").over(group), "last": F.max("set_key").over(group)})
+    return materialize(signed.filter("least <> last").select("least", "set_key").distinct(), "near-sets")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
 
@@ -347,18 +355,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``docs`` are not read.
     """
     docs = docs.select(F.col(id_col), F.col(text_col))
-    keyed = materialize(_keyed(docs, words), "set-keys")
-    group = Window.partitionBy("signature")
-    near = materialize(
-        _signed(docs, words, percent, common_shingles(docs, keyed.count(), words))
-        .withColumns({"least": F.min("set_key").over(group), "last": F.max("set_key").over(group)})
-        .filter("least <> last")
-        .select("least", "set_key")
-        .distinct(),
-        "near-sets",
-    )
-    sets = materialize(_sets_of(docs, near.select("set_key").distinct(), words), "shingle-sets")
-    roots = _components(near, sets, percent)
+    with small_batches(docs.sparkSession):
+        keyed = materialize(_keyed(docs, words), "set-keys")
+        near = _meetings(docs, words, percent, common_shingles(docs, keyed.count(), words))
+        sets = materialize(_sets_of(docs, near.select("set_key").distinct(), words), "shingle-sets")
+        roots = _components(near, sets, percent)
     named = keyed.join(roots, keyed["set_key"] == roots["node"], "left").select(
         "id", "n_shingles", F.coalesce("root", "set_key").alias("root")
     )

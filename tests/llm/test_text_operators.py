@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -13,6 +14,7 @@ from chargepulse.llm.near_duplicates import allocation, bands, near_duplicate_gr
 from chargepulse.llm.packing import TokenEncoder, best_fit_decreasing, packed_sequences
 from chargepulse.llm.pieces import PieceEncoder, encode_documents
 from chargepulse.llm.quality_rules import fit_quality_rules
+from chargepulse.session import BATCH_BYTES_CONF, small_batches
 from tests.llm import reference
 
 COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -51,6 +53,39 @@ def test_large_group_of_near_copies_makes_few_candidates(spark, monkeypatch):
     assert apart > 20 and made[0] < 3 * len(rows)
 
 
+def test_texts_that_share_a_passage_make_no_pairs(spark, monkeypatch):
+    """They meet in groups, but are too different to link; their sketches show this before a pair becomes a row."""
+    made, limits = {}, {}
+
+    def counted(df, name, materialize=near_duplicates.materialize):
+        out = materialize(df, name)
+        made[name] = made.get(name, 0) + out.count()
+        limits[name] = spark.conf.get(BATCH_BYTES_CONF)
+        return out
+
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    monkeypatch.setattr(near_duplicates, "common_shingles", lambda *_: np.zeros(0, np.uint64))
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(i, " ".join([*passage, *(f"own{i} {j}" for j in range(60))])) for i in range(300)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert made["near-sets"] >= len(rows) and made["lead-pairs"] < 10
+    assert int(limits["lead-links"].rstrip("b")) <= 8 << 20 and spark.conf.get(BATCH_BYTES_CONF) == before
+
+
+def test_small_batches(spark):
+    """Python gets wide rows in batches of a few megabytes."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["bytes"])
+
+    with small_batches(spark, 1 << 20):
+        got = spark.range(0, 2000, 1, 1).selectExpr("repeat('abcdefgh', 500) AS text").mapInArrow(sizes, "bytes long").collect()
+    assert len(got) >= 7 and max(r.bytes for r in got) < 2 << 20
+
+
 def test_linked_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for _ in range(3000):
