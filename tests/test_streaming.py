@@ -212,6 +212,18 @@ def test_request_key_totals_add_to_stored_ones_after_each_batch(spark):
     assert sorted((r["batch_id"], r["orders"], r["amount"]) for r in out.collect()) == [(0, 6, Decimal("11.50")), (1, 7, Decimal("21.50"))]
 
 
+def test_request_key_totals_of_an_ordered_source_keep_only_the_sums(spark):
+    """Copies of a message come in one batch and count once there, so no message keys are kept."""
+    wave = [(offset, T0, _notice("202603011000000001001")) for offset in (5, 5, 7)]
+    path, root = _land(spark, [wave, [(8, T0, _notice("202603011000000001002"))]]), fresh_dir(spark, "t-ordered-keys")
+    stream = capture_stream(spark, path, max_files_per_trigger=1)
+    facts = jobs.stream_facts(stream, load_province_dim(golden.province_lines(spark)), in_order=True)
+    prior = spark.createDataFrame([], "period string, orders bigint, amount decimal(38,14), successes bigint, total_latency_ms bigint")
+    out = jobs.request_key_totals(spark, facts, prior, root)
+    assert sorted((r["batch_id"], r["orders"], r["amount"]) for r in out.collect()) == [(0, 2, Decimal("20.00")), (1, 3, Decimal("30.00"))]
+    assert os.listdir(f"{root}/checkpoint/state") == ["0"]
+
+
 def test_strict_run_stops_at_the_first_batch_with_an_invalid_message(spark, small_dir):
     good = [(0, T0, _notice("202603011000000001001"))]
     # The second batch holds a message that was cut off on purpose.
