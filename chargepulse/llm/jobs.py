@@ -23,7 +23,7 @@ from chargepulse.llm.quality_rules import fit_quality_rules
 from chargepulse.llm.resampling import resampled
 from chargepulse.llm.toxicity import ToxicityModel, fit_toxicity
 from chargepulse.llm.url_filter import judged_urls
-from chargepulse.session import materialize
+from chargepulse.session import filtered_before_joins, materialize
 from chargepulse.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -87,10 +87,12 @@ def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A large share of all ids may be labelled, so they are never sent to every executor:
     both sides are sorted, whatever their size, and the texts that match are written once.
+    Most other texts are left out before the sort, so they are not shuffled.
     """
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id").distinct()
-    trusted = materialize(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id").select("text"), "trusted-texts")
+    good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
+    with filtered_before_joins(spark):
+        trusted = materialize(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi").select("text"), "trusted-texts")
     return fit_quality_rules(docs, trusted).score(docs)
 
 

@@ -159,3 +159,24 @@ def test_trusted_texts_are_joined_once(spark, tmp_path, monkeypatch):
     assert jobs.rule_based_quality(spark, str(tmp_path)).count() == 40
     assert seen[0].count() == 20
     assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_that_are_not_trusted_are_left_out_before_the_shuffle(spark, tmp_path, monkeypatch):
+    """The made-up texts without a good label are dropped where they are read, and the settings for it are restored."""
+    spark.createDataFrame([(i, f"a made-up text {i}") for i in range(40)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, i % 2) for i in range(30)] + [(1, 1), (3, 0), (None, 1), (5, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    plans, texts, before = [], [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def write(df, name, materialize=jobs.materialize):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        out = materialize(df, name)
+        texts.extend(r.text for r in out.collect())
+        return out
+
+    monkeypatch.setattr(jobs, "materialize", write)
+    assert jobs.rule_based_quality(spark, str(tmp_path)).count() == 40
+    shuffled = plans[0][plans[0].index("Exchange") :]
+    assert "might_contain" in shuffled[: shuffled.index("text#", shuffled.index("FileScan"))]
+    assert sorted(texts) == sorted(f"a made-up text {i}" for i in range(1, 30, 2))
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
