merge_hourly_revenue_table: derive the fields of a message once

Symptom: the merge spent nearly all of its CPU time in the stage that decodes
messages: 46 of 48 seconds on 1,012,678 messages.
Evidence: the plan copied the expressions of every decoded field, with their
UTF-8 checks and regular expressions, into each validation rule of the filter.
Decoding alone took 3 s on 6 cores, with the filter 15 to 17 s.
Fix: the fields now leave the step that parses the JSON text as plain columns,
so the rules only read them. All jobs that decode messages or log lines use it.
Effect: at 1 GB of input CPU 782 -> 521 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 62 -> 36 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3596 -> 1829 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 92 -> 48 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 758 -> 504 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 59 -> 34 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -19,6 +19,7 @@ def json_struct(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     only element of an array: whatever follows the object, a second object
     included, then makes it malformed, and the result is null.  A bracket after the
     object would end the array early; with another element added, there must then be two.
+    Text that is not valid UTF-8 gives null as well.
     """
     schema = T.StructType([T.StructField(wire, T.StringType(), True) for wire, _ in fields])
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -26,7 +27,7 @@ def json_struct(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
     whole = ~F.contains(text, F.lit("]")) | (F.json_array_length(F.concat(F.lit("["), text, F.lit(",{}]"))) == 2)
     only = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 1) & text.rlike(r"^\s*\{") & whole, e[0]))
-    return only[0]
+    return F.when(F.is_valid_utf8(text), only[0])
 
 
 def _literal(text: Column, value: Column, wire: str) -> Column:
@@ -48,16 +49,8 @@ def decoded_fields(text: Column, decoded: Column, fields: Sequence[tuple[str, st
     each field is its JSON value as text, or null when absent or JSON null.
     For anything else ``parsed`` is false and every field is null.
     """
-    parsed = F.coalesce(
-        text.isNotNull()
-        & F.is_valid_utf8(text)
-        & decoded.isNotNull(),
-        F.lit(False),
-    )
-    out = [parsed.alias("parsed")]
-    for wire, name in fields:
-        out.append(F.when(parsed, _literal(text, decoded.getField(wire), wire)).alias(name))
-    return out
+    values = [_literal(text, decoded.getField(wire), wire).alias(name) for wire, name in fields]
+    return [decoded.isNotNull().alias("parsed"), *values]
 
 
 def is_notice_service(service_name: Column) -> Column:

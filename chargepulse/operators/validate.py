@@ -51,13 +51,13 @@ def status_of(parsed: Column, c=F.col) -> Column:
 def decode_messages(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """Columns ``keep`` plus ``parsed`` and the decoded fields of ``text``.
 
-    The JSON text is parsed exactly once per row: the decoded struct comes out
-    of a one-element generator, which the optimizer never copies into the
-    later filters and projections that read its fields.
+    The JSON text is parsed and its fields are derived exactly once per row: they come
+    out of a one-element generator as plain columns, so the optimizer never copies their
+    expressions into the later filters and projections that read them.
     """
     fields = NOTICE_FIELDS + EXTRA_FIELDS
-    once = df.select(*keep, text.alias("_text"), F.explode(F.array(json_struct(text, fields))).alias("_json"))
-    return once.select(*keep, *decoded_fields(F.col("_text"), F.col("_json"), fields))
+    decoded = F.transform(F.array(json_struct(text, fields)), lambda json: F.struct(*decoded_fields(text, json, fields)))
+    return df.select(*keep, F.inline(decoded))
 
 
 def classify(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:

@@ -26,6 +26,12 @@ def test_json_is_parsed_once_per_message(spark, small_dir):
     assert optimized.count("from_json") == 1
 
 
+def test_validation_reads_fields_that_are_already_decoded(spark, small_dir):
+    optimized = plan(queries.hourly_revenue(spark, small_dir), "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    rules = [line for line in optimized.splitlines() if "Filter" in line]
+    assert rules and not any("regexp_extract" in line or "isValid" in line for line in rules)
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     from chargepulse.operators.offsets import offset_progress
     from chargepulse.plans.inputs import messages

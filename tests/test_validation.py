@@ -87,6 +87,14 @@ def test_bare_numbers_decode_as_text(spark):
     assert got == {0: ("50.125", "101"), 1: ("50.00", "101")}
 
 
+def test_text_that_is_not_an_object_has_no_fields(spark):
+    # Made-up notices: one with a byte that is no UTF-8, one cut off, none at all, and a good one.
+    texts = [b'{"serviceName":"x","provinceCode":"\xff"}', b'{"serviceName":"x"', None, b'{"serviceName":"x","chargefee":5.10}']
+    df = spark.createDataFrame([("t", 0, i, dt.datetime(2024, 1, 1), v) for i, v in enumerate(texts)], MESSAGE_SCHEMA)
+    got = classify_messages(df).orderBy("offset").select("parsed", "service_name", "charge_fee", "province_code").collect()
+    assert [tuple(r) for r in got] == [(False, None, None, None)] * 3 + [(True, "x", "5.10", None)]
+
+
 NOTICE = _json(_with()).decode()
 
 
