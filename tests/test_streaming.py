@@ -14,8 +14,9 @@ from chargepulse.sinks.jdbc import JdbcKpiWriter
 from chargepulse.sources.province import load_province_dim
 from chargepulse.sources.streams import capture_stream
 from chargepulse.streaming import jobs
-from chargepulse.streaming.kpi_job import KpiStreamJob
+from chargepulse.streaming.kpi_job import KpiStreamJob, checked_messages
 from tests import golden
+from tests.test_plans import plan
 
 
 def _notice(request_id, code="100", ok=True, fee="10"):
@@ -272,3 +273,15 @@ def test_province_lookup_of_a_stream_lies_in_few_partitions(spark, small_dir):
         assert streams.static_dim(spark, small_dir).rdd.getNumPartitions() < 5
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_outputs_of_a_batch_share_its_orders(spark, small_dir):
+    """They are derived before the batch is kept, and only joined with the provinces where these are written."""
+    job = KpiStreamJob(spark, fresh_dir(spark, "t-shared"), streams.static_dim(spark, small_dir))
+    checked = checked_messages(spark.read.parquet(f"{small_dir}/recharge_messages.parquet"))
+    try:
+        plans = {name: plan(rows, "simple") for name, rows in job._outputs(checked.localCheckpoint()).items()}
+    finally:
+        job.dim.unpersist()
+    assert {name for name, p in plans.items() if "Join" in p} == {"failures", "top_provinces"}
+    assert not any("gettimestamp" in p or "RLIKE" in p for p in plans.values())
